@@ -37,17 +37,23 @@ def type_lines(lines: DataFrame, columns, keep: list[str]) -> DataFrame:
     `reason` is null for a good line, else 'short line' or the name of the
     first column whose field did not parse.
     """
-    parts = split_fields("line")
+    staged = lines.where(~is_blank("line")).select(*keep, "line", split_fields("line").alias("_parts"))
+    texts = staged.select(*keep, "line", F.size("_parts").alias("_pieces"),
+                          *[field("_parts", i).alias(f"_t{i}") for i in range(len(columns))])
     typed, checks = [], []
     for index, (name, dtype) in enumerate(columns):
-        text = field(parts, index)
+        text = F.col(f"_t{index}")
         value = _parse(text, dtype)
         typed.append(value.alias(name))
         checks.append((text.isNotNull() & value.isNull(), name))
-    reason = F.when(F.size(parts) < F.lit(len(columns)), F.lit("short line"))
+    reason = F.when(F.col("_pieces") < F.lit(len(columns)), F.lit("short line"))
     for failed, name in checks:
         reason = reason.when(failed, F.lit(f"bad {name}"))
-    return lines.where(~is_blank("line")).select(*typed, *keep, "line", reason.alias("reason"))
+    # Emitting the typed row through a one-element inline keeps later filters
+    # on `reason` above this point; pushed into the scan they would repeat
+    # every field's parse inside one predicate.
+    row = F.struct(*typed, *[F.col(c) for c in keep], F.col("line"), reason.alias("reason"))
+    return texts.select(F.inline(F.array(row)))
 
 
 def type_sales_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -30,21 +30,36 @@ def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return with_line_positions(raw)
 
 
-def with_line_positions(raw: DataFrame) -> DataFrame:
-    """Lines of a text-source DataFrame (batch) with their byte positions.
+def scan_columns(raw: DataFrame) -> DataFrame:
+    """The text source's rows with the file metadata the positions need.
 
-    `raw` must come straight from the text source so that its `_metadata`
-    column and scan order are available.
+    Works on batch and streaming text sources alike.
     """
-    lines = raw.select(
+    return raw.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.col("_metadata.file_modification_time").alias("loaded_at"),
-        F.monotonically_increasing_id().alias("_seq"),
         F.col("value").alias("line"),
-    ).withColumn("_bytes", F.octet_length("line") + F.lit(1))
+    )
+
 
+def with_line_positions(raw: DataFrame) -> DataFrame:
+    """Lines of a batch text-source DataFrame with their byte positions.
+
+    `raw` comes straight from the text source so that its `_metadata` column
+    and scan order are available.
+    """
+    return positions(scan_columns(raw))
+
+
+def positions(scanned: DataFrame) -> DataFrame:
+    """file, pos, loaded_at, line from `scan_columns` output, in a batch plan.
+
+    The input must still be in scan order (no shuffle since the scan).
+    """
+    lines = (scanned.withColumn("_seq", F.monotonically_increasing_id())
+             .withColumn("_bytes", F.octet_length("line") + F.lit(1)))
     in_split = Window.partitionBy("_path", "_split").orderBy("_seq").rowsBetween(
         Window.unboundedPreceding, -1)
     lines = lines.withColumn("_offset", F.coalesce(F.sum("_bytes").over(in_split), F.lit(0)))
