@@ -76,7 +76,7 @@ def classify_sales_lines(lines: DataFrame, measure: LineMeasure, start: int, end
               .when(date.isNull(), F.lit("unparsable sale date"))
               .when(key.isNull(), F.lit(f"unparsable {measure.key}"))
               .when(in_range & value.isNull(), F.lit(f"unparsable {measure.value}")))
-    counted = present & in_range & key.isNotNull() & value.isNotNull()
+    counted = F.coalesce(present & in_range & key.isNotNull() & value.isNotNull(), F.lit(False))
     return lines.select("file", "pos", "line", key.alias("key"), value.alias("value"),
                         reason.alias("reason"), counted.alias("counted"))
 
@@ -124,7 +124,8 @@ def classify_store_lines(store_lines: DataFrame) -> DataFrame:
               .when(floor.isNull(), F.lit("unparsable floor_space")))
     return store_lines.select("file", "pos", "line", key.alias("store_sk"), floor.alias("floor_space"),
                               reason.alias("reason"),
-                              (present & key.isNotNull() & floor.isNotNull()).alias("counted"))
+                              F.coalesce(present & key.isNotNull() & floor.isNotNull(),
+                                         F.lit(False)).alias("counted"))
 
 
 def floor_space_per_store(store_lines: DataFrame) -> DataFrame:
