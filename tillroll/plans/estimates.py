@@ -15,12 +15,19 @@ QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct_customers_by_store(spark: SparkSession, tables_dir: str, start: int = DEFAULT_START,
-                                       end: int = DEFAULT_END, rsd: float = 0.01) -> DataFrame:
-    """Per store, a HyperLogLog++ estimate of distinct customers (relative error `rsd`)."""
+                                       end: int = DEFAULT_END, lg_k: int = 14) -> DataFrame:
+    """Per store, a HyperLogLog estimate of distinct customers, beside the exact row count.
+
+    The sketch (2^lg_k buckets, about 1.04 / sqrt(2^lg_k) relative error, 0.8%
+    at the default) keeps exact coupons while a store has few customers, so
+    small stores are counted without bucket collisions.  Sketches are
+    mergeable partial aggregates: each task sends one small sketch per store.
+    """
     rows = sales_in_range(tables.store_sales(spark, tables_dir), start, end, ["ss_store_sk", "ss_customer_sk"])
-    return rows.groupBy(F.col("ss_store_sk").alias("store_sk")).agg(
-        F.approx_count_distinct("ss_customer_sk", rsd).cast("double").alias("customers_est"),
-        F.count(F.lit(1)).alias("rows"))
+    per_store = rows.groupBy(F.col("ss_store_sk").alias("store_sk")).agg(
+        F.hll_sketch_agg("ss_customer_sk", lg_k).alias("_sketch"), F.count(F.lit(1)).alias("rows"))
+    return per_store.select("store_sk", F.hll_sketch_estimate("_sketch").cast("double").alias("customers_est"),
+                            "rows")
 
 
 def approx_median_ticket_value_by_store(spark: SparkSession, tables_dir: str, start: int = DEFAULT_START,
