@@ -94,3 +94,19 @@ def is_strict_float(text: Column | str) -> Column:
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+def with_fields(lines, indices: dict[str, int], keep: list[str]):
+    """`keep` columns plus the named field texts of each line, split once.
+
+    The line is split in one projection and the fields taken in the next.
+    The row then passes through a one-element inline, which keeps filters
+    written on the parsed fields from being pushed down past the split,
+    where Catalyst would repeat the split and every parse inside one
+    predicate.
+    """
+    staged = lines.select(*keep, split_fields("line").alias("_parts"))
+    texts = [field("_parts", index).alias(name) for name, index in indices.items()]
+    extra = [F.size("_parts").alias("_pieces")] if "_pieces" not in indices else []
+    row = F.struct(*[F.col(c) for c in keep], *texts, *extra)
+    return staged.select(F.inline(F.array(row)))

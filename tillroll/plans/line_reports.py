@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.constants import DEFAULT_END, DEFAULT_K, DEFAULT_START
 from tillroll.functions.dates import period_of
-from tillroll.functions.text import field, parse_integer, parse_money, split_fields
+from tillroll.functions.text import parse_integer, parse_money, with_fields
 from tillroll.operators.filters import having_positive
 from tillroll.operators.joins import join_with_defaults
 from tillroll.operators.ranking import key_text, top_k_by, top_k_distinct_totals
@@ -63,10 +63,12 @@ def classify_sales_lines(lines: DataFrame, measure: LineMeasure, start: int, end
     unless rejected).  Lines lacking a required field are neither counted
     nor rejected.
     """
-    parts = split_fields("line")
-    date_text = field(parts, schemas.SALE_DATE)
-    key_text_ = date_text if measure.key_field is None else field(parts, measure.key_field)
-    value_text = field(parts, measure.measure_field)
+    indices = {"_d": schemas.SALE_DATE, "_v": measure.measure_field}
+    if measure.key_field is not None:
+        indices["_k"] = measure.key_field
+    texts = with_fields(lines, indices, ["file", "pos", "line"])
+    date_text, value_text = F.col("_d"), F.col("_v")
+    key_text_ = date_text if measure.key_field is None else F.col("_k")
     date = parse_integer(date_text)
     key = date if measure.key_field is None else parse_integer(key_text_)
     value = parse_money(value_text) if measure.money else parse_integer(value_text)
@@ -77,7 +79,7 @@ def classify_sales_lines(lines: DataFrame, measure: LineMeasure, start: int, end
               .when(key.isNull(), F.lit(f"unparsable {measure.key}"))
               .when(in_range & value.isNull(), F.lit(f"unparsable {measure.value}")))
     counted = F.coalesce(present & in_range & key.isNotNull() & value.isNotNull(), F.lit(False))
-    return lines.select("file", "pos", "line", key.alias("key"), value.alias("value"),
+    return texts.select("file", "pos", "line", key.alias("key"), value.alias("value"),
                         reason.alias("reason"), counted.alias("counted"))
 
 
@@ -113,16 +115,15 @@ def classify_store_lines(store_lines: DataFrame) -> DataFrame:
     position, as delivered.  Columns: file, pos, line, store_sk, floor_space,
     counted, reason.
     """
-    parts = split_fields("line")
-    key_text_ = field(parts, schemas.STORE_KEY)
-    floor_text = field(parts, schemas.FLOOR_SPACE)
+    texts = with_fields(store_lines, {"_k": schemas.STORE_KEY, "_f": schemas.FLOOR_SPACE}, ["file", "pos", "line"])
+    key_text_, floor_text = F.col("_k"), F.col("_f")
     key = parse_integer(key_text_)
     floor = parse_integer(floor_text)
     present = key_text_.isNotNull() & floor_text.isNotNull()
     reason = (F.when(~present, F.lit(None))
               .when(key.isNull(), F.lit("unparsable store_sk"))
               .when(floor.isNull(), F.lit("unparsable floor_space")))
-    return store_lines.select("file", "pos", "line", key.alias("store_sk"), floor.alias("floor_space"),
+    return texts.select("file", "pos", "line", key.alias("store_sk"), floor.alias("floor_space"),
                               reason.alias("reason"),
                               F.coalesce(present & key.isNotNull() & floor.isNotNull(),
                                          F.lit(False)).alias("counted"))

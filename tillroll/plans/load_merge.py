@@ -20,19 +20,20 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions.dates import load_day
-from tillroll.functions.text import field, parse_integer, parse_money, split_fields
+from tillroll.functions.text import parse_integer, parse_money, with_fields
 from tillroll.session import path_exists, scratch_path
 from tillroll.sources import tables
 
 
 def _parse(lines: DataFrame) -> DataFrame:
-    parts = split_fields("line")
-    texts = [field(parts, i) for i in (schemas.SALE_DATE, schemas.STORE, schemas.NET_PAID)]
+    staged = with_fields(lines, {"_d": schemas.SALE_DATE, "_s": schemas.STORE, "_m": schemas.NET_PAID},
+                         ["file", "pos", "loaded_at", "line"])
+    texts = [F.col("_d"), F.col("_s"), F.col("_m")]
     date, store, paid = parse_integer(texts[0]), parse_integer(texts[1]), parse_money(texts[2])
     present = texts[0].isNotNull() & texts[1].isNotNull() & texts[2].isNotNull()
     reason = (F.when(~present, F.lit(None)).when(date.isNull(), F.lit("unparsable sale date"))
               .when(store.isNull(), F.lit("unparsable store_sk")).when(paid.isNull(), F.lit("unparsable net_paid")))
-    return lines.select("file", "pos", "line", load_day("loaded_at").alias("load_day"),
+    return staged.select("file", "pos", "line", load_day("loaded_at").alias("load_day"),
                         store.alias("store_sk"), date.alias("date_sk"), paid.alias("net_paid"),
                         reason.alias("reason"), (present & reason.isNull()).alias("counted"))
 

@@ -16,7 +16,7 @@ from tillroll import schemas
 from tillroll.constants import DEFAULT_END, DEFAULT_START
 from tillroll.functions.dates import load_day_key
 from tillroll.functions.text import (clean_line, field, is_strict_float, is_strict_integer,
-                                     parse_integer, split_fields)
+                                     parse_integer, split_fields, with_fields)
 from tillroll.sources import tables
 from tillroll.sources.sinks import write_parquet
 
@@ -140,8 +140,8 @@ def stores_without_sales(spark: SparkSession, tables_dir: str, start: int = DEFA
 
 def late_lines(lines: DataFrame, max_delay: int) -> DataFrame:
     """Lines with an integer sale date loaded more than `max_delay` days after it."""
-    date = parse_integer(field(split_fields("line"), schemas.SALE_DATE))
-    dated = lines.select("file", "pos", "loaded_at", date.alias("date_sk"))
+    texts = with_fields(lines, {"_d": schemas.SALE_DATE}, ["file", "pos", "loaded_at"])
+    dated = texts.select("file", "pos", "loaded_at", parse_integer("_d").alias("date_sk"))
     late = dated.where(F.col("date_sk").isNotNull()).withColumn(
         "days_late", load_day_key("loaded_at") - F.col("date_sk"))
     return late.where(F.col("days_late") > F.lit(max_delay)).select(
@@ -227,30 +227,29 @@ def fatal_sales_lines(sales_lines: DataFrame, store_lines: DataFrame, start: int
     space (64-bit) and quantity (32-bit), and a plain decimal literal for
     money.  Keys are never parsed.
     """
-    parts = split_fields("line")
-
-    def sales_case(report: str, measure_field: int, measure_ok, key_field: int | None):
-        date_text = field(parts, schemas.SALE_DATE)
-        measure = field(parts, measure_field)
-        present = date_text.isNotNull() & measure.isNotNull()
-        if key_field is not None:
-            present = present & field(parts, key_field).isNotNull()
-        date_ok = is_strict_integer(date_text)
-        in_range = date_text.try_cast("bigint").between(F.lit(start), F.lit(end))
-        fatal = present & (~date_ok | (in_range & ~measure_ok(measure)))
-        return sales_lines.where(fatal).select(F.lit(report).alias("report"), "file", "pos")
+    indices = {"_d": schemas.SALE_DATE, "_i": schemas.ITEM, "_s": schemas.STORE, "_q": schemas.QUANTITY,
+               "_m": schemas.NET_PAID, "_x": schemas.NET_PAID_INC_TAX}
+    texts = with_fields(sales_lines, indices, ["file", "pos"])
 
-    money_ok = is_strict_float
     def quantity_ok(text):
         return is_strict_integer(text, T.IntegerType())
-    cases = [sales_case("stores", schemas.NET_PAID, money_ok, schemas.STORE),
-             sales_case("floor_space", schemas.NET_PAID, money_ok, schemas.STORE),
-             sales_case("items", schemas.QUANTITY, quantity_ok, schemas.ITEM),
-             sales_case("days", schemas.NET_PAID_INC_TAX, money_ok, None)]
-    key_text_ = field(parts, schemas.STORE_KEY)
-    floor_text = field(parts, schemas.FLOOR_SPACE)
-    store_fatal = key_text_.isNotNull() & floor_text.isNotNull() & ~is_strict_integer(floor_text)
-    cases.append(store_lines.where(store_fatal).select(F.lit("floor_space").alias("report"), "file", "pos"))
+
+    def sales_case(report: str, measure: str, measure_ok, key: str | None):
+        date_text, value = F.col("_d"), F.col(measure)
+        present = date_text.isNotNull() & value.isNotNull()
+        if key is not None:
+            present = present & F.col(key).isNotNull()
+        in_range = date_text.try_cast("bigint").between(F.lit(start), F.lit(end))
+        fatal = present & (~is_strict_integer(date_text) | (in_range & ~measure_ok(value)))
+        return texts.where(fatal).select(F.lit(report).alias("report"), "file", "pos")
+
+    cases = [sales_case("stores", "_m", is_strict_float, "_s"),
+             sales_case("floor_space", "_m", is_strict_float, "_s"),
+             sales_case("items", "_q", quantity_ok, "_i"),
+             sales_case("days", "_x", is_strict_float, None)]
+    stores = with_fields(store_lines, {"_k": schemas.STORE_KEY, "_f": schemas.FLOOR_SPACE}, ["file", "pos"])
+    store_fatal = F.col("_k").isNotNull() & F.col("_f").isNotNull() & ~is_strict_integer("_f")
+    cases.append(stores.where(store_fatal).select(F.lit("floor_space").alias("report"), "file", "pos"))
     return reduce(DataFrame.unionByName, cases)
 
 
