@@ -53,17 +53,14 @@ def is_blank(line: Column | str) -> Column:
     return F.trim(clean_line(line)) == ""
 
 
-def strip_blanks(text: Column | str) -> Column:
-    return F.regexp_replace(_col(text), r"^[ \t]+|[ \t]+$", "")
-
-
 def parse_integer(text: Column | str, dtype: T.DataType = T.LongType()) -> Column:
     """Lenient integer: optional sign and digits, blanks allowed at the ends.
 
-    Null when the text has another form or does not fit `dtype`.
+    Null when the text has another form or does not fit `dtype`.  Spark's
+    cast itself ignores the surrounding blanks.
     """
     text = _col(text)
-    return F.when(text.rlike(INTEGER_TEXT), strip_blanks(text).try_cast(dtype))
+    return F.when(text.rlike(INTEGER_TEXT), text.try_cast(dtype))
 
 
 def parse_money(text: Column | str, dtype: T.DecimalType = WIDE_MONEY) -> Column:
@@ -72,7 +69,7 @@ def parse_money(text: Column | str, dtype: T.DecimalType = WIDE_MONEY) -> Column
     Null when the text has another form or does not fit `dtype`.
     """
     text = _col(text)
-    return F.when(text.rlike(MONEY_TEXT), strip_blanks(text).try_cast(dtype))
+    return F.when(text.rlike(MONEY_TEXT), text.try_cast(dtype))
 
 
 def parse_date(text: Column | str) -> Column:

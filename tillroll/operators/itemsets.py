@@ -38,30 +38,39 @@ def _frequent_items(items: DataFrame, threshold: Column) -> DataFrame:
     return counts.where(F.col("tickets") >= threshold)
 
 
+def _frequent_by_ticket(items: DataFrame, threshold: Column) -> tuple[DataFrame, DataFrame]:
+    """(item counts of the frequent items, their (ticket, item) rows hash-partitioned by ticket).
+
+    The rows are checkpointed with their partitioning, so later joins on the
+    ticket reuse it instead of shuffling again.
+    """
+    checkpoint_root(items.sparkSession)
+    counts = _frequent_items(items, threshold).checkpoint()
+    rows = items.join(counts.select("item"), "item", "left_semi").repartition("ticket").checkpoint()
+    return counts, rows
+
+
 def frequent_pairs(items: DataFrame, min_share: float) -> DataFrame:
     """item_a < item_b found together on at least the threshold of tickets.
 
     Columns: item_a, item_b, tickets, support (tickets / all tickets).
     """
-    n = items.select(F.count_distinct("ticket")).scalar()
-    threshold = support_threshold(n, min_share)
-    frequent = items.join(_frequent_items(items, threshold).select("item"), "item", "left_semi")
+    n = int(items.select(F.count_distinct("ticket")).first()[0])
+    threshold = F.lit(support_threshold(n, min_share))
+    _, frequent = _frequent_by_ticket(items, threshold)
     left = frequent.select("ticket", F.col("item").alias("item_a"))
     right = frequent.select("ticket", F.col("item").alias("item_b"))
     pairs = (left.join(right, "ticket").where(F.col("item_a") < F.col("item_b"))
              .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("tickets")))
     return (pairs.where(F.col("tickets") >= threshold)
-            .select("item_a", "item_b", "tickets", (F.col("tickets") / n).cast("double").alias("support")))
+            .select("item_a", "item_b", "tickets", (F.col("tickets") / F.lit(max(n, 1))).cast("double").alias("support")))
 
 
 def frequent_itemsets(items: DataFrame, min_share: float, max_size: int | None = None) -> DataFrame:
     """Every item set on at least the threshold of tickets: items (ascending), size, tickets."""
-    spark = items.sparkSession
-    checkpoint_root(spark)
-    n = items.select(F.count_distinct("ticket")).first()[0]
-    threshold = F.lit(support_threshold(int(n), min_share))
-    level_counts = _frequent_items(items, threshold).checkpoint()
-    frequent = items.join(level_counts.select("item"), "item", "left_semi").checkpoint()
+    n = int(items.select(F.count_distinct("ticket")).first()[0])
+    threshold = F.lit(support_threshold(n, min_share))
+    level_counts, frequent = _frequent_by_ticket(items, threshold)
     occurrences = frequent.select("ticket", F.array("item").alias("items"))
     results = [level_counts.select(F.array("item").alias("items"), F.lit(1).alias("size"), "tickets")]
     size = 1
@@ -75,7 +84,8 @@ def frequent_itemsets(items: DataFrame, min_share: float, max_size: int | None =
             break
         size += 1
         results.append(counts.select("items", F.lit(size).alias("size"), "tickets"))
-        occurrences = extended.join(counts.select("items"), "items", "left_semi").checkpoint()
+        occurrences = (extended.join(counts.select("items"), "items", "left_semi")
+                       .repartition("ticket").checkpoint())
     out = results[0]
     for level in results[1:]:
         out = out.unionByName(level)

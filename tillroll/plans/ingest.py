@@ -17,8 +17,7 @@ from tillroll import schemas
 from tillroll.session import path_exists
 from tillroll.sources import tables
 from tillroll.sources.sinks import write_parquet
-from tillroll.functions.text import (field, is_blank, parse_date, parse_integer, parse_money,
-                                     split_fields)
+from tillroll.functions.text import is_blank, parse_date, parse_integer, parse_money, with_fields
 
 
 def _parse(text: Column, dtype: T.DataType) -> Column:
@@ -37,23 +36,17 @@ def type_lines(lines: DataFrame, columns, keep: list[str]) -> DataFrame:
     `reason` is null for a good line, else 'short line' or the name of the
     first column whose field did not parse.
     """
-    staged = lines.where(~is_blank("line")).select(*keep, "line", split_fields("line").alias("_parts"))
-    texts = staged.select(*keep, "line", F.size("_parts").alias("_pieces"),
-                          *[field("_parts", i).alias(f"_t{i}") for i in range(len(columns))])
-    typed, checks = [], []
-    for index, (name, dtype) in enumerate(columns):
-        text = F.col(f"_t{index}")
-        value = _parse(text, dtype)
-        typed.append(value.alias(name))
-        checks.append((text.isNotNull() & value.isNull(), name))
+    indices = {f"_t{i}": i for i in range(len(columns))}
+    texts = with_fields(lines.where(~is_blank("line")), indices, [*keep, "line"])
+    # Each field is parsed once, in the projection below the row barrier.
+    parsed = texts.select(*keep, "line", "_pieces", *indices,
+                          *[_parse(F.col(f"_t{i}"), dtype).alias(name) for i, (name, dtype) in enumerate(columns)])
     reason = F.when(F.col("_pieces") < F.lit(len(columns)), F.lit("short line"))
-    for failed, name in checks:
-        reason = reason.when(failed, F.lit(f"bad {name}"))
-    # Emitting the typed row through a one-element inline keeps later filters
-    # on `reason` above this point; pushed into the scan they would repeat
-    # every field's parse inside one predicate.
-    row = F.struct(*typed, *[F.col(c) for c in keep], F.col("line"), reason.alias("reason"))
-    return texts.select(F.inline(F.array(row)))
+    for index, (name, _) in enumerate(columns):
+        reason = reason.when(F.col(f"_t{index}").isNotNull() & F.col(name).isNull(), F.lit(f"bad {name}"))
+    row = F.struct(*[F.col(name) for name, _ in columns], *[F.col(c) for c in keep], F.col("line"),
+                   reason.alias("reason"))
+    return parsed.select(F.inline(F.array(row)))
 
 
 def type_sales_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

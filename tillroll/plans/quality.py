@@ -6,8 +6,6 @@ a group of copies into one task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -178,7 +176,9 @@ def resent(lines: DataFrame) -> DataFrame:
     # Exact check: every line of a candidate equals the line at the same
     # position in the file it repeats.
     mine = text.select("file", "pos", "content")
-    theirs = text.select(F.col("file").alias("same_as"), "pos", F.col("content").alias("_their"))
+    originals = candidates.select(F.col("same_as").alias("file")).distinct()
+    theirs = (text.join(originals, "file", "left_semi")
+              .select(F.col("file").alias("same_as"), "pos", F.col("content").alias("_their")))
     matched = (candidates.join(mine, "file").join(theirs, ["same_as", "pos"], "left")
                .groupBy("file", "same_as", "lines")
                .agg(F.count_if(F.col("content").eqNullSafe(F.col("_their"))).alias("_equal")))
@@ -241,16 +241,17 @@ def fatal_sales_lines(sales_lines: DataFrame, store_lines: DataFrame, start: int
             present = present & F.col(key).isNotNull()
         in_range = date_text.try_cast("bigint").between(F.lit(start), F.lit(end))
         fatal = present & (~is_strict_integer(date_text) | (in_range & ~measure_ok(value)))
-        return texts.where(fatal).select(F.lit(report).alias("report"), "file", "pos")
-
-    cases = [sales_case("stores", "_m", is_strict_float, "_s"),
-             sales_case("floor_space", "_m", is_strict_float, "_s"),
-             sales_case("items", "_q", quantity_ok, "_i"),
-             sales_case("days", "_x", is_strict_float, None)]
+        return F.when(fatal, F.lit(report))
+
+    # One pass over the lines: each line lists the reports it would stop.
+    reports = F.array_compact(F.array(sales_case("stores", "_m", is_strict_float, "_s"),
+                                      sales_case("floor_space", "_m", is_strict_float, "_s"),
+                                      sales_case("items", "_q", quantity_ok, "_i"),
+                                      sales_case("days", "_x", is_strict_float, None)))
+    sales_fatal = texts.select(F.explode(reports).alias("report"), "file", "pos")
     stores = with_fields(store_lines, {"_k": schemas.STORE_KEY, "_f": schemas.FLOOR_SPACE}, ["file", "pos"])
     store_fatal = F.col("_k").isNotNull() & F.col("_f").isNotNull() & ~is_strict_integer("_f")
-    cases.append(stores.where(store_fatal).select(F.lit("floor_space").alias("report"), "file", "pos"))
-    return reduce(DataFrame.unionByName, cases)
+    return sales_fatal.unionByName(stores.where(store_fatal).select(F.lit("floor_space").alias("report"), "file", "pos"))
 
 
 def find_fatal_sales_lines(spark: SparkSession, tables_dir: str, start: int = DEFAULT_START,
