@@ -111,3 +111,14 @@ def test_period_folders_are_pruned_on_read(spark, scratch):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(period" in plan and "(period#" in plan
     assert sorted(r.net_paid_inc_tax for r in one.collect()) == [54.5, 621.0]
+
+
+def test_strict_mode_stops_on_a_malformed_number(spark, scratch):
+    _stage(scratch)
+    with pytest.raises(L.MalformedLineError, match="part-2.dat"):
+        L.run_line_report(spark, L.STORE_NET_PAID, 10, START, END, f"{scratch}/sales", f"{scratch}/out",
+                          fail_on_malformed=True)
+    assert not os.path.exists(f"{scratch}/out/totals")
+    ranking = L.run_line_report(spark, L.ITEM_QUANTITY, 10, START, END, f"{scratch}/sales", f"{scratch}/ok",
+                                fail_on_malformed=False)
+    assert ranking.count() == 7

@@ -206,8 +206,26 @@ def _refuse_existing(spark: SparkSession, out_dir: str) -> None:
         raise FileExistsError(f"output folder already exists: {out_dir}")
 
 
+class MalformedLineError(ValueError):
+    """A line holds a number that strict parsing cannot read where the report needs it."""
+
+
+def _fail_on_fatal(spark: SparkSession, sales: DataFrame, stores: DataFrame | None, report: str,
+                   start: int, end: int) -> None:
+    from tillroll.plans.quality import fatal_sales_lines
+
+    store_lines = stores if stores is not None else spark.createDataFrame([], "file string, pos bigint, line string")
+    fatal = fatal_sales_lines(sales, store_lines, start, end).where(F.col("report") == F.lit(report))
+    first = fatal.orderBy("file", "pos").first()
+    if first is not None:
+        raise MalformedLineError(f"{report}: unparsable number in {first.file} at byte {first.pos}")
+
+
+_REPORT_NAMES = {STORE_NET_PAID: "stores", ITEM_QUANTITY: "items", DAY_NET_PAID_INC_TAX: "days"}
+
+
 def run_line_report(spark: SparkSession, measure: LineMeasure, k: int, start: int, end: int,
-                    input_path: str, out_dir: str) -> DataFrame:
+                    input_path: str, out_dir: str, fail_on_malformed: bool = False) -> DataFrame:
     """Rank one measure from every text file under `input_path`.
 
     Writes under `out_dir` (which must not exist):
@@ -215,10 +233,14 @@ def run_line_report(spark: SparkSession, measure: LineMeasure, k: int, start: in
       ranking/   the returned rows in rank order, one file
       rejected/  rejected lines: file, position, reason
     The ranking is computed from the saved totals, so a stopped run can resume
-    with `rank_saved_totals` without rescanning the lines.
+    with `rank_saved_totals` without rescanning the lines.  With
+    `fail_on_malformed`, a line that strict number parsing cannot read where
+    the report needs it stops the run before anything is written.
     """
     _refuse_existing(spark, out_dir)
     lines = read_text_lines(spark, input_path)
+    if fail_on_malformed:
+        _fail_on_fatal(spark, lines, None, _REPORT_NAMES[measure], start, end)
     write_tsv(line_totals(lines, measure, start, end), f"{out_dir}/totals")
     write_tsv(rejected_sales_lines(lines, measure, start, end).select("file", "pos", "reason"),
               f"{out_dir}/rejected")
@@ -235,7 +257,7 @@ def rank_saved_totals(spark: SparkSession, totals_path: str, measure: LineMeasur
 
 
 def run_floor_space_report(spark: SparkSession, k: int, start: int, end: int, sales_path: str,
-                           store_path: str, out_dir: str) -> DataFrame:
+                           store_path: str, out_dir: str, fail_on_malformed: bool = False) -> DataFrame:
     """Rank selling stores by floor space from sales and store text files.
 
     Writes under `out_dir` (which must not exist):
@@ -246,6 +268,8 @@ def run_floor_space_report(spark: SparkSession, k: int, start: int, end: int, sa
     _refuse_existing(spark, out_dir)
     sales = read_text_lines(spark, sales_path)
     stores = read_text_lines(spark, store_path)
+    if fail_on_malformed:
+        _fail_on_fatal(spark, sales, stores.drop("loaded_at"), "floor_space", start, end)
     write_parquet(store_totals_beside_floor_space(sales, stores, start, end), f"{out_dir}/_joined")
     joined = spark.read.parquet(f"{out_dir}/_joined")
     write_tsv(joined.select("store_sk", F.col("net_paid").cast("double"), "floor_space"),
