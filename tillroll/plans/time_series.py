@@ -18,8 +18,7 @@ from tillroll.sources import tables
 
 def daily_store_totals(sales: DataFrame, with_lines: bool = False) -> DataFrame:
     """store_sk, date_sk, net_paid (exact) [, lines] over rows with all three present."""
-    rows = sales.where(F.col("ss_sold_date_sk").isNotNull() & F.col("ss_store_sk").isNotNull()
-                       & F.col("ss_net_paid").isNotNull())
+    rows = _dated_store_rows(sales)
     aggs = [F.sum("ss_net_paid").alias("net_paid")]
     if with_lines:
         aggs.append(F.count(F.lit(1)).alias("lines"))
@@ -27,6 +26,11 @@ def daily_store_totals(sales: DataFrame, with_lines: bool = False) -> DataFrame:
                         F.col("ss_sold_date_sk").alias("date_sk")).agg(*aggs)
 
 
+def _dated_store_rows(sales: DataFrame) -> DataFrame:
+    return sales.where(F.col("ss_sold_date_sk").isNotNull() & F.col("ss_store_sk").isNotNull()
+                       & F.col("ss_net_paid").isNotNull())
+
+
 def _range_daily(spark, tables_dir, start, end):
     rows = sales_in_range(tables.store_sales(spark, tables_dir), start, end, ["ss_store_sk", "ss_net_paid"])
     return daily_store_totals(rows)
@@ -40,10 +44,10 @@ def daily_net_paid_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_net_paid_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net paid per store and calendar month, over the whole table."""
-    daily = daily_store_totals(tables.store_sales(spark, tables_dir))
-    date = date_of_key("date_sk")
-    out = daily.groupBy("store_sk", F.year(date).alias("year"), F.month(date).alias("month")).agg(
-        F.sum("net_paid").alias("net_paid"))
+    rows = _dated_store_rows(tables.store_sales(spark, tables_dir))
+    date = date_of_key("ss_sold_date_sk")
+    out = rows.groupBy(F.col("ss_store_sk").alias("store_sk"), F.year(date).alias("year"),
+                       F.month(date).alias("month")).agg(F.sum("ss_net_paid").alias("net_paid"))
     return out.select("store_sk", F.col("year").cast("int"), F.col("month").cast("int"),
                       F.col("net_paid").cast("double"))
 
@@ -79,10 +83,16 @@ def moving_average_net_paid_by_store(spark: SparkSession, tables_dir: str, start
     not before `start`.
     """
     daily = _range_daily(spark, tables_dir, start, end)
-    spans = daily.groupBy("store_sk").agg(F.min("date_sk").alias("_first"), F.max("date_sk").alias("_last"))
-    calendar = spans.select("store_sk", F.explode(F.sequence("_first", "_last")).alias("date_sk"))
-    dense = calendar.join(daily, ["store_sk", "date_sk"], "left").fillna(0, subset=["net_paid"])
-    trailing = Window.partitionBy("store_sk").orderBy("date_sk").rangeBetween(-(days - 1), 0)
+    # Each day with sales emits itself and the empty days up to the store's next
+    # day with sales; both windows share one partitioning by store.
+    by_date = Window.partitionBy("store_sk").orderBy("date_sk")
+    spans = daily.withColumn("_next", F.coalesce(F.lead("date_sk").over(by_date), F.col("date_sk") + 1))
+    dense = spans.select("store_sk", F.explode(F.sequence("date_sk", F.col("_next") - 1)).alias("_day"),
+                         "date_sk", "net_paid")
+    dense = dense.select("store_sk", F.col("_day").alias("date_sk"),
+                         F.when(F.col("_day") == F.col("date_sk"), F.col("net_paid"))
+                         .otherwise(F.lit(0).cast("decimal(17,2)")).alias("net_paid"))
+    trailing = by_date.rangeBetween(-(days - 1), 0)
     covered = F.least(F.lit(days), F.col("date_sk") - F.lit(start) + F.lit(1))
     return dense.select("store_sk", "date_sk", F.col("net_paid").cast("double"),
                         (F.sum("net_paid").over(trailing).cast("double") / covered).alias("avg_7d"))
@@ -90,12 +100,14 @@ def moving_average_net_paid_by_store(spark: SparkSession, tables_dir: str, start
 
 def year_over_year_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar-year net paid per store beside the previous year's and the relative change."""
-    daily = daily_store_totals(tables.store_sales(spark, tables_dir))
-    yearly = daily.groupBy("store_sk", F.year(date_of_key("date_sk")).cast("int").alias("year")).agg(
-        F.sum("net_paid").alias("net_paid"))
-    previous = yearly.select("store_sk", (F.col("year") + 1).alias("year"),
-                             F.col("net_paid").alias("prev_net_paid"))
-    joined = yearly.join(previous, ["store_sk", "year"], "left")
+    rows = _dated_store_rows(tables.store_sales(spark, tables_dir))
+    yearly = rows.groupBy(F.col("ss_store_sk").alias("store_sk"),
+                          F.year(date_of_key("ss_sold_date_sk")).cast("int").alias("year")).agg(
+        F.sum("ss_net_paid").alias("net_paid"))
+    by_year = Window.partitionBy("store_sk").orderBy("year")
+    prior = F.lag(F.struct("year", "net_paid")).over(by_year)
+    joined = yearly.withColumn("_prior", prior).withColumn(
+        "prev_net_paid", F.when(F.col("_prior.year") == F.col("year") - 1, F.col("_prior.net_paid")))
     change = F.when(F.col("prev_net_paid") != 0,
                     (F.col("net_paid") - F.col("prev_net_paid")).cast("double")
                     / F.col("prev_net_paid").cast("double"))
