@@ -187,3 +187,28 @@ def test_strict_parsing_finds_lines_that_would_stop_a_report(spark):
     first, third = 0, sales.collect()[2].pos
     assert got == sorted([("stores", first), ("floor_space", first), ("items", first), ("days", first),
                           ("items", third), ("stores", third), ("floor_space", third), ("floor_space", 0)])
+
+
+def test_rejected_lines_are_counted_per_report_and_reason(spark):
+    from tillroll.plans.quality import rejected_lines
+
+    sales = lines_df(spark, [
+        sales_line("abc", "1", "1", "1", "1.00", "1.00"),        # every report rejects the date
+        sales_line("2451400", "x", "1", "1", "1.00", "1.00"),    # items reject the item key
+        sales_line("2451400", "1", "1", "1", "1,5", "N/A"),      # money fails for stores and days
+    ])
+    stores = lines_df(spark, [store_line("1", "big"), store_line("2", "10")], "s.dat").drop("loaded_at")
+    got = sorted(tuple(r) for r in rejected_lines(sales, stores, START, END).collect())
+    second = sales.collect()[1].pos
+    third = sales.collect()[2].pos
+    assert got == sorted([
+        ("stores", "unparsable sale date", 1, "sales.dat", 0),
+        ("stores", "unparsable net_paid", 1, "sales.dat", third),
+        ("items", "unparsable sale date", 1, "sales.dat", 0),
+        ("items", "unparsable item_sk", 1, "sales.dat", second),
+        ("days", "unparsable sale date", 1, "sales.dat", 0),
+        ("days", "unparsable net_paid_inc_tax", 1, "sales.dat", third),
+        ("floor_space", "unparsable sale date", 1, "sales.dat", 0),
+        ("floor_space", "unparsable net_paid", 1, "sales.dat", third),
+        ("floor_space", "unparsable floor_space", 1, "s.dat", 0),
+    ])

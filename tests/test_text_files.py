@@ -122,3 +122,14 @@ def test_strict_mode_stops_on_a_malformed_number(spark, scratch):
     ranking = L.run_line_report(spark, L.ITEM_QUANTITY, 10, START, END, f"{scratch}/sales", f"{scratch}/ok",
                                 fail_on_malformed=False)
     assert ranking.count() == 7
+
+
+def test_command_line_runs_a_report(spark, scratch):
+    from tillroll import cli
+
+    _stage(scratch)
+    assert cli.main(["days", "3", str(START), str(END), f"{scratch}/sales", f"{scratch}/out"]) == 0
+    assert [r.value for r in spark.read.text(f"{scratch}/out/ranking").collect()] == [
+        "2451851\t621.0", "2451485\t216.0", "2451392\t108.0"]
+    assert cli.main(["days", "3", str(START), str(END), f"{scratch}/sales", f"{scratch}/out"]) == 1
+    assert cli.main(["stores", "x"]) == 2

@@ -259,3 +259,32 @@ def find_fatal_sales_lines(spark: SparkSession, tables_dir: str, start: int = DE
     """Raw sales and store lines that would stop a fixed report, per report."""
     return fatal_sales_lines(tables.store_sales_text(spark, tables_dir),
                              tables.store_text(spark, tables_dir), start, end)
+
+
+def rejected_lines(sales_lines: DataFrame, store_lines: DataFrame, start: int, end: int) -> DataFrame:
+    """Per fixed report and reason: how many raw lines it sets aside, and the first one."""
+    from tillroll.plans.line_reports import (DAY_NET_PAID_INC_TAX, ITEM_QUANTITY, STORE_NET_PAID,
+                                             classify_sales_lines, classify_store_lines)
+
+    def reasons(report: str, classified: DataFrame) -> DataFrame:
+        return (classified.where(F.col("reason").isNotNull())
+                .select(F.lit(report).alias("report"), "reason", "file", "pos"))
+
+    parts = [reasons("stores", classify_sales_lines(sales_lines, STORE_NET_PAID, start, end)),
+             reasons("items", classify_sales_lines(sales_lines, ITEM_QUANTITY, start, end)),
+             reasons("days", classify_sales_lines(sales_lines, DAY_NET_PAID_INC_TAX, start, end)),
+             reasons("floor_space", classify_sales_lines(sales_lines, STORE_NET_PAID, start, end)),
+             reasons("floor_space", classify_store_lines(store_lines))]
+    rejected = parts[0]
+    for part in parts[1:]:
+        rejected = rejected.unionByName(part)
+    per_reason = rejected.groupBy("report", "reason").agg(
+        F.count(F.lit(1)).alias("lines"), F.min(F.struct("file", "pos")).alias("_first"))
+    return per_reason.select("report", "reason", "lines", "_first.file", "_first.pos")
+
+
+def rejected_lines_by_reason(spark: SparkSession, tables_dir: str, start: int = DEFAULT_START,
+                             end: int = DEFAULT_END) -> DataFrame:
+    """How many raw lines each fixed report sets aside, per reason, with the first such line."""
+    return rejected_lines(tables.store_sales_text(spark, tables_dir), tables.store_text(spark, tables_dir),
+                          start, end)

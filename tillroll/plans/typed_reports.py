@@ -15,7 +15,7 @@ from tillroll.functions.dates import period_label, period_of
 from tillroll.operators.aggregates import one_per_key, sum_by
 from tillroll.operators.filters import having_positive, in_date_range, require_fields
 from tillroll.operators.joins import join_with_defaults
-from tillroll.operators.ranking import key_text, top_k_distinct_totals, with_position
+from tillroll.operators.ranking import key_text, top_k_distinct_totals, top_k_per_group, with_position
 from tillroll.operators.union import union_tagged
 from tillroll.sources import tables
 
@@ -163,3 +163,17 @@ def tag_sales_and_stores(spark: SparkSession, tables_dir: str, start: int = DEFA
     tagged = union_tagged({"Sales": sales, "Store": stores})
     return tagged.select("source", "store_sk", F.col("net_paid").cast("double"),
                          F.col("floor_space").cast("bigint"))
+
+
+def top_items_by_quantity_per_period(spark: SparkSession, tables_dir: str, k: int = 5,
+                                     start: int = DEFAULT_START, end: int = DEFAULT_END) -> DataFrame:
+    """Per sales period, the k items with the largest total quantity, then key as text; rank from 1.
+
+    Equal totals keep separate rows.  The per-period limit runs partially in
+    each task before the shuffle, so a period never gathers all its items.
+    """
+    rows = sales_in_range(tables.store_sales(spark, tables_dir), start, end, ["ss_quantity"])
+    totals = rows.groupBy(period_of("ss_sold_date_sk").alias("period"), F.col("ss_item_sk").alias("item_sk")).agg(
+        F.sum("ss_quantity").cast("bigint").alias("quantity"))
+    top = top_k_per_group(totals, "period", [F.col("quantity").desc(), key_text("item_sk").asc()], k)
+    return top.select("period", "rank", "item_sk", "quantity")
