@@ -10,7 +10,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators.ranking import key_text, top_k_distinct_totals, with_position
+from tillroll.operators.ranking import key_text, with_position
 from tillroll.plans import line_reports as L
 from tillroll.plans.ingest import type_sales_lines
 from tillroll.plans.quality import fatal_sales_lines
