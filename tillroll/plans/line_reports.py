@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.constants import DEFAULT_END, DEFAULT_K, DEFAULT_START
-from tillroll.functions.dates import period_of
 from tillroll.functions.text import parse_integer, parse_money, with_fields
 from tillroll.operators.filters import having_positive
 from tillroll.operators.joins import join_with_defaults
+from tillroll.operators.periods import with_period, write_by_period
 from tillroll.operators.ranking import key_text, top_k_by, top_k_distinct_totals
 from tillroll.session import path_exists
 from tillroll.sources import tables
@@ -188,9 +188,8 @@ def top_stores_by_floor_space(spark: SparkSession, tables_dir: str, k: int = DEF
 def daily_totals_by_period(lines: DataFrame, start: int, end: int) -> DataFrame:
     """Exact net paid including tax per sale day, with the day's sales period."""
     totals = line_totals(lines, DAY_NET_PAID_INC_TAX, start, end)
-    return totals.select(F.col("date_sk").cast("bigint"),
-                         F.col("net_paid_inc_tax").cast("double"),
-                         period_of("date_sk").alias("period"))
+    days = totals.select(F.col("date_sk").cast("bigint"), F.col("net_paid_inc_tax").cast("double"))
+    return with_period(days, "date_sk")
 
 
 def daily_totals_split_by_period(spark: SparkSession, tables_dir: str, start: int = DEFAULT_START,
@@ -290,5 +289,5 @@ def run_daily_totals_by_period(spark: SparkSession, start: int, end: int, input_
     """
     _refuse_existing(spark, out_dir)
     lines = read_text_lines(spark, input_path)
-    write_parquet(daily_totals_by_period(lines, start, end), out_dir, partition_by=["period"])
+    write_by_period(daily_totals_by_period(lines, start, end), out_dir)
     return spark.read.parquet(out_dir)

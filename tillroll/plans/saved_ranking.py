@@ -15,7 +15,8 @@ from tillroll.constants import DEFAULT_END, DEFAULT_K, DEFAULT_START
 from tillroll.plans.line_reports import STORE_NET_PAID, daily_totals_by_period, line_totals, rank_saved_totals
 from tillroll.session import scratch_path
 from tillroll.sources import tables
-from tillroll.sources.sinks import write_parquet, write_tsv
+from tillroll.operators.periods import write_by_period
+from tillroll.sources.sinks import write_tsv
 
 
 def save_store_totals(spark: SparkSession, tables_dir: str, path: str, start: int, end: int) -> None:
@@ -37,5 +38,5 @@ def daily_totals_split_by_period(spark: SparkSession, tables_dir: str, start: in
     """Daily net paid including tax from raw lines, saved as one folder per period and read back."""
     path = scratch_path(spark, "daily-totals-by-period")
     lines = tables.store_sales_text(spark, tables_dir)
-    write_parquet(daily_totals_by_period(lines, start, end), path, partition_by=["period"])
+    write_by_period(daily_totals_by_period(lines, start, end), path)
     return spark.read.parquet(path).select("date_sk", "net_paid_inc_tax", "period")
