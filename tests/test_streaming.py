@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tillroll.plans import line_reports as L
@@ -83,15 +85,32 @@ def test_ranking_after_each_batch(spark, scratch):
     assert spark.read.parquet(f"{scratch}/rankings").select("batch_id").distinct().count() == 4
 
 
-def test_distinct_lines_forward_first_occurrences(spark, scratch):
-    run_in_waves(scratch, lambda landing: jobs.distinct_lines_stream(
-        spark, landing, f"{scratch}/state", f"{scratch}/forward", f"{scratch}/ck", files_per_batch=1))
-    got = {r.line: (r.file, r.copies) for r in jobs.distinct_lines_so_far(spark, f"{scratch}/state").collect()}
-    first = sales_line(*SALES[0])
-    assert got[first] == ("a.dat", 2)
-    assert "" not in got and len(got) == len(SALES) + 2
-    forwarded = spark.read.parquet(f"{scratch}/forward").collect()
+@pytest.mark.parametrize("split_bytes", [None, 200])
+def test_distinct_lines_forward_first_occurrences(spark, scratch, split_bytes):
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    if split_bytes:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        landing = run_in_waves(scratch, lambda landing: jobs.distinct_lines_stream(
+            spark, landing, f"{scratch}/out", f"{scratch}/ck", files_per_batch=1))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    got = {r.line: (r.file, r.pos, r.copies) for r in jobs.distinct_lines_so_far(spark, f"{scratch}/out").collect()}
+    lines = read_text_lines(spark, landing).collect()
+    expected = {}
+    for r in sorted(lines, key=lambda r: (r.loaded_at, r.file, r.pos)):
+        content = r.line[:-1] if r.line.endswith("\r") else r.line
+        if content.strip():
+            file, pos, copies = expected.get(content, (r.file, r.pos, 0))
+            expected[content] = (file, pos, copies + 1)
+    assert got == expected
+    assert got[sales_line(*SALES[0])] == ("a.dat", 0, 2)
+    forwarded = jobs.forwarded_lines(spark, f"{scratch}/out").collect()
     assert sorted(r.line for r in forwarded) == sorted(got)
+    resent_first = [r for r in forwarded if r.line == sales_line(*SALES[0])]
+    assert [(r.file, r.batch_id) for r in resent_first] == [("a.dat", 0)]
 
 
 def test_late_lines_per_load_day(spark, scratch):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -151,40 +151,92 @@ def current_ranking(spark: SparkSession, rankings_path: str) -> DataFrame:
 
 # -- distinct lines ----------------------------------------------------------------
 
-def distinct_lines_stream(spark: SparkSession, landing_dir: str, state_path: str, forward_path: str,
-                          checkpoint: str, files_per_batch: int = 100,
-                          available_now: bool = True) -> StreamingQuery:
-    """Forward each distinct line once, on its first arrival; count its copies.
+_OFFSET_SCHEMA = "_path string, file string, _split long, loaded_at timestamp, line string, _bytes long, _offset long"
 
-    Per batch, the non-blank lines are reduced to one row per content with
-    its earliest occurrence (loaded_at, file, pos) and its count, saved to
-    `<state_path>/batch_id=<id>`.  Contents not seen in earlier batches are
-    forwarded to `<forward_path>/batch_id=<id>`.
+
+def _offsets_in_split(batches):
+    """Byte offset of each line from the start of its input split's first line.
+
+    A file scan hands each task whole splits, line by line in file order, so
+    a running sum of line lengths per (path, split) run gives the offsets.
+    """
+    carry_key, carry = None, 0
+    for pdf in batches:
+        if pdf.empty:
+            yield pdf.assign(_offset=pdf["_bytes"])
+            continue
+        key = pdf["_path"] + "\0" + pdf["_split"].astype(str)
+        run = (key != key.shift()).cumsum()
+        offset = pdf["_bytes"].groupby(run).cumsum() - pdf["_bytes"]
+        if key.iloc[0] == carry_key:
+            offset[run == run.iloc[0]] += carry
+        last = run == run.iloc[-1]
+        carry_key, carry = key.iloc[-1], int(offset[last].iloc[-1] + pdf["_bytes"][last].iloc[-1])
+        yield pdf.assign(_offset=offset.astype("int64"))
+
+
+def _with_split_offsets(lines: DataFrame) -> DataFrame:
+    sized = lines.withColumn("_bytes", (F.octet_length("line") + F.lit(1)).cast("bigint"))
+    return sized.mapInPandas(_offsets_in_split, _OFFSET_SCHEMA)
+
+
+def distinct_lines_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
+                          files_per_batch: int = 100, available_now: bool = True) -> list[StreamingQuery]:
+    """Forward each distinct line once, on its first arrival; keep its first occurrence and copies.
+
+    Three queries share the source, all with Spark's own state store, so a
+    batch costs in proportion to its own lines:
+
+    * per content, the earliest occurrence (loaded_at, file, split, offset)
+      and the number of copies, changed rows written after each batch to
+      `<out_dir>/state/batch_id=<id>`;
+    * each content once, in the batch where it first arrives, to
+      `<out_dir>/forward/batch_id=<id>`;
+    * the byte size of every input split, to `<out_dir>/splits/batch_id=<id>`,
+      which turns (split, offset) into the line's position in its file.
     """
-    def step(batch: DataFrame, batch_id: int) -> None:
-        lines = positions(batch).select(clean_line("line").alias("content"), "file", "pos", "loaded_at",
-                                        "line")
-        lines = lines.where(~is_blank("line")).drop("line")
-        partial = lines.groupBy(F.col("content").alias("line")).agg(
-            F.min(F.struct("loaded_at", "file", "pos")).alias("first"), F.count(F.lit(1)).alias("copies"))
-        _overwrite_batch(partial, state_path, batch_id)
-        saved = spark.read.parquet(f"{state_path}/batch_id={batch_id}")
-        fresh = saved
-        if batch_id > 0 and path_exists(spark, state_path):
-            earlier = read_batches(spark, state_path).where(F.col("batch_id") < batch_id).select("line")
-            fresh = saved.join(earlier, "line", "left_anti")
-        _overwrite_batch(fresh.select("line", "first.file", "first.pos", "first.loaded_at"),
-                         forward_path, batch_id)
+    lines = _with_split_offsets(arriving_lines(spark, landing_dir, files_per_batch))
+    content = lines.where(~is_blank("line")).select(
+        clean_line("line").alias("content"),
+        F.struct("loaded_at", "file", "_split", "_offset", "_path").alias("first"))
+    state = content.groupBy("content").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("copies"))
+    forward = content.dropDuplicates(["content"])
+    splits = lines.groupBy("_path", "_split").agg(F.sum("_bytes").alias("_size"))
+
+    def writer(df, name, mode):
+        return df.writeStream.outputMode(mode).foreachBatch(
+            lambda batch, batch_id: _overwrite_batch(batch, f"{out_dir}/{name}", batch_id))
+
+    return [_start(writer(state, "state", "update"), f"{checkpoint}/state", available_now),
+            _start(writer(forward, "forward", "append"), f"{checkpoint}/forward", available_now),
+            _start(writer(splits, "splits", "update"), f"{checkpoint}/splits", available_now)]
 
-    lines = arriving_lines(spark, landing_dir, files_per_batch)
-    return _start(lines.writeStream.foreachBatch(step), checkpoint, available_now)
 
+def _split_starts(spark: SparkSession, out_dir: str) -> DataFrame:
+    sizes = latest_per_key(read_batches(spark, f"{out_dir}/splits"), ["_path", "_split"], ["_size"])
+    before = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select("_path", "_split", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_base"))
 
-def distinct_lines_so_far(spark: SparkSession, state_path: str) -> DataFrame:
+
+def _with_positions(spark: SparkSession, out_dir: str, rows: DataFrame) -> DataFrame:
+    located = rows.select("*", F.col("first._path").alias("_path"), F.col("first._split").alias("_split"))
+    joined = located.join(_split_starts(spark, out_dir), ["_path", "_split"])
+    return joined.withColumn("pos", (F.col("_base") + F.col("first._offset")).cast("bigint"))
+
+
+def distinct_lines_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
     """line, file, pos, loaded_at of the first occurrence, copies."""
-    merged = read_batches(spark, state_path).groupBy("line").agg(
-        F.min("first").alias("first"), F.sum("copies").alias("copies"))
-    return merged.select("line", "first.file", "first.pos", "first.loaded_at", "copies")
+    state = latest_per_key(read_batches(spark, f"{out_dir}/state"), ["content"], ["first", "copies"])
+    placed = _with_positions(spark, out_dir, state)
+    return placed.select(F.col("content").alias("line"), F.col("first.file").alias("file"), "pos",
+                         F.col("first.loaded_at").alias("loaded_at"), "copies")
+
+
+def forwarded_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each content as forwarded on its first arrival: line, file, pos, loaded_at, batch_id."""
+    placed = _with_positions(spark, out_dir, read_batches(spark, f"{out_dir}/forward"))
+    return placed.select(F.col("content").alias("line"), F.col("first.file").alias("file"), "pos",
+                         F.col("first.loaded_at").alias("loaded_at"), "batch_id")
 
 
 # -- late lines per load day -----------------------------------------------------------
