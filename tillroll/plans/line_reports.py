@@ -240,7 +240,8 @@ def run_line_report(spark: SparkSession, measure: LineMeasure, k: int, start: in
     lines = read_text_lines(spark, input_path)
     if fail_on_malformed:
         _fail_on_fatal(spark, lines, None, _REPORT_NAMES[measure], start, end)
-    write_tsv(line_totals(lines, measure, start, end), f"{out_dir}/totals")
+    unplaced = read_text_lines(spark, input_path, with_positions=False)
+    write_tsv(line_totals(unplaced, measure, start, end), f"{out_dir}/totals")
     write_tsv(rejected_sales_lines(lines, measure, start, end).select("file", "pos", "reason"),
               f"{out_dir}/rejected")
     ranking = rank_saved_totals(spark, f"{out_dir}/totals", measure, k)
@@ -269,7 +270,8 @@ def run_floor_space_report(spark: SparkSession, k: int, start: int, end: int, sa
     stores = read_text_lines(spark, store_path)
     if fail_on_malformed:
         _fail_on_fatal(spark, sales, stores.drop("loaded_at"), "floor_space", start, end)
-    write_parquet(store_totals_beside_floor_space(sales, stores, start, end), f"{out_dir}/_joined")
+    unplaced = read_text_lines(spark, sales_path, with_positions=False)
+    write_parquet(store_totals_beside_floor_space(unplaced, stores, start, end), f"{out_dir}/_joined")
     joined = spark.read.parquet(f"{out_dir}/_joined")
     write_tsv(joined.select("store_sk", F.col("net_paid").cast("double"), "floor_space"),
               f"{out_dir}/joined")
@@ -288,6 +290,6 @@ def run_daily_totals_by_period(spark: SparkSession, start: int, end: int, input_
     A later read filtered on `period` lists and reads only that period's folder.
     """
     _refuse_existing(spark, out_dir)
-    lines = read_text_lines(spark, input_path)
+    lines = read_text_lines(spark, input_path, with_positions=False)
     write_by_period(daily_totals_by_period(lines, start, end), out_dir)
     return spark.read.parquet(out_dir)

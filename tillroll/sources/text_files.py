@@ -20,13 +20,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str | list[str], with_positions: bool = True) -> DataFrame:
     """Every line of every file under `path`: file, pos, loaded_at, line.
 
     `file` is the file name, `pos` the byte offset of the line in its file and
-    `loaded_at` the file's modification time, when it arrived.
+    `loaded_at` the file's modification time, when it arrived.  Positions cost
+    one shuffle of the lines; without them `pos` is null and the lines stay in
+    the scan's own partitions.
     """
     raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    if not with_positions:
+        return scan_columns(raw).select("file", F.lit(None).cast("bigint").alias("pos"), "loaded_at", "line")
     return with_line_positions(raw)
 
 
