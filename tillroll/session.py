@@ -14,13 +14,18 @@ def build_session(app_name: str = "tillroll", master: str | None = None,
 
     Adaptive execution re-plans joins and partition counts from real sizes, and
     splits skewed join partitions; times are UTC so that load days and sale
-    dates agree everywhere.
+    dates agree everywhere.  Streaming state lives in RocksDB, which keeps
+    large state (one row per distinct line, say) on local disk rather than in
+    the executor heap, with changelog checkpoints to the shared folder.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+               .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if master:
