@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "tillroll", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  partition_bytes: str = "128m") -> SparkSession:
     """A session with the settings the reports are written for.
 
     Adaptive execution re-plans joins and partition counts from real sizes, and
@@ -17,11 +18,17 @@ def build_session(app_name: str = "tillroll", master: str | None = None,
     dates agree everywhere.  Streaming state lives in RocksDB, which keeps
     large state (one row per distinct line, say) on local disk rather than in
     the executor heap, with changelog checkpoints to the shared folder.
+
+    `partition_bytes` is the target size of a shuffle partition after adaptive
+    coalescing; with many initial shuffle partitions (`shuffle_partitions`,
+    sized for the largest stage), small stages shrink to a few tasks and large
+    ones keep partitions that fit an executor's memory.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_bytes)
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
