@@ -33,7 +33,8 @@ from tillroll.operators.filters import having_positive
 from tillroll.operators.joins import join_with_defaults
 from tillroll.operators.periods import with_period, write_by_period
 from tillroll.operators.ranking import key_text, top_k_by, top_k_distinct_totals
-from tillroll.session import path_exists
+from tillroll.plans.quality import fatal_sales_lines
+from tillroll.session import path_exists, scratch_path
 from tillroll.sources import tables
 from tillroll.sources.saved_totals import read_saved_totals
 from tillroll.sources.sinks import write_parquet, write_tsv
@@ -211,8 +212,6 @@ class MalformedLineError(ValueError):
 
 def _fail_on_fatal(spark: SparkSession, sales: DataFrame, stores: DataFrame | None, report: str,
                    start: int, end: int) -> None:
-    from tillroll.plans.quality import fatal_sales_lines
-
     store_lines = stores if stores is not None else spark.createDataFrame([], "file string, pos bigint, line string")
     fatal = fatal_sales_lines(sales, store_lines, start, end).where(F.col("report") == F.lit(report))
     first = fatal.orderBy("file", "pos").first()
@@ -271,8 +270,9 @@ def run_floor_space_report(spark: SparkSession, k: int, start: int, end: int, sa
     if fail_on_malformed:
         _fail_on_fatal(spark, sales, stores.drop("loaded_at"), "floor_space", start, end)
     unplaced = read_text_lines(spark, sales_path, with_positions=False)
-    write_parquet(store_totals_beside_floor_space(unplaced, stores, start, end), f"{out_dir}/_joined")
-    joined = spark.read.parquet(f"{out_dir}/_joined")
+    saved = scratch_path(spark, "floor-space-joined")
+    write_parquet(store_totals_beside_floor_space(unplaced, stores, start, end), saved)
+    joined = spark.read.parquet(saved)
     write_tsv(joined.select("store_sk", F.col("net_paid").cast("double"), "floor_space"),
               f"{out_dir}/joined")
     rejected = rejected_sales_lines(sales, STORE_NET_PAID, start, end).unionByName(
