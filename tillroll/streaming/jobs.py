@@ -67,9 +67,15 @@ def ingest_stream(spark: SparkSession, landing_dir: str, table_path: str, reject
     (file, pos, line, reason).
     """
     def load(batch: DataFrame, batch_id: int) -> None:
-        good, rejected = type_sales_lines(positions(batch))
-        _overwrite_batch(good, table_path, batch_id)
-        _overwrite_batch(rejected, rejected_path, batch_id)
+        # Both writes read one positioned copy of the batch; a lost block is
+        # recomputed from the batch's files.
+        placed = positions(batch).persist()
+        try:
+            good, rejected = type_sales_lines(placed)
+            _overwrite_batch(good, table_path, batch_id)
+            _overwrite_batch(rejected, rejected_path, batch_id)
+        finally:
+            placed.unpersist()
 
     lines = arriving_lines(spark, landing_dir, files_per_batch)
     return _start(lines.writeStream.foreachBatch(load), checkpoint, available_now)
