@@ -212,3 +212,41 @@ def test_rejected_lines_are_counted_per_report_and_reason(spark):
         ("floor_space", "unparsable net_paid", 1, "sales.dat", third),
         ("floor_space", "unparsable floor_space", 1, "s.dat", 0),
     ])
+
+
+def test_resent_files_ignore_line_endings_but_not_order(spark):
+    from tillroll.plans.quality import resent
+
+    first = [sales_line(*row) for row in SALES[:4]]
+    rows = []
+    for name, lines, day in (("a.dat", first, 1), ("b.dat", [l + "\r" for l in first], 2),
+                             ("c.dat", list(reversed(first)), 3), ("d.dat", first, 4), ("e.dat", first[:3], 5)):
+        pos = 0
+        for line in lines:
+            rows.append((name, pos, datetime.datetime(2001, 1, day), line))
+            pos += len(line.encode()) + 1
+    lines = spark.createDataFrame(rows, "file string, pos bigint, loaded_at timestamp, line string")
+    got = sorted(tuple(r) for r in resent(lines).collect())
+    assert got == [("b.dat", "a.dat", 4), ("d.dat", "a.dat", 4)]
+
+
+def test_line_numbers_span_partitions(spark):
+    from tillroll.operators.numbering import number_within
+
+    # made-up rows: one large group and two small ones, positions out of order
+    rows = [("big", p * 7) for p in range(500)][::-1] + [("x", 3), ("x", 1), ("y", 5)]
+    df = spark.createDataFrame(rows, "file string, pos bigint").repartition(5)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = (df.repartitionByRange("file", "pos").where(F.col("file") == "big")
+                  .select(F.spark_partition_id().alias("p")).distinct().count())
+        got = {(r.file, r.pos): r.line_no for r in number_within(df, "file", "pos").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert spread > 1
+    assert got[("big", 0)] == 0 and got[("big", 7 * 499)] == 499
+    assert all(got[("big", p * 7)] == p for p in range(500))
+    assert got[("x", 1)] == 0 and got[("x", 3)] == 1 and got[("y", 5)] == 0

@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 from tillroll import schemas
 from tillroll.constants import DEFAULT_END, DEFAULT_START
 from tillroll.functions.dates import load_day_key
+from tillroll.operators.numbering import number_within
+from tillroll.session import checkpoint_root
 from tillroll.functions.text import (clean_line, field, is_strict_float, is_strict_integer,
                                      parse_integer, split_fields, with_fields)
 from tillroll.sources import tables
@@ -155,31 +157,38 @@ def resent(lines: DataFrame) -> DataFrame:
     """Files whose content repeats an earlier file: file, same_as, lines.
 
     A file's content is its lines in position order without trailing carriage
-    returns.  Files are fingerprinted by commutative sums of 64-bit hashes of
-    (position, line), computed as partial aggregates, so no file is gathered
-    into one task.  Files sharing a fingerprint are then compared line by line
-    against the earliest of them (loaded_at, then name), which makes the
-    answer exact.
+    returns, so a resend with other line endings still counts.  Each line gets
+    its number within its file (`number_within`, no file gathered into one
+    task; the narrow numbered rows are checkpointed once), and files are
+    fingerprinted by commutative sums of 64-bit hashes of
+    (line number, content), computed as partial aggregates.  Files sharing a
+    fingerprint are then compared line by line with the earliest of them
+    (loaded_at, then name), which makes the answer exact.
     """
     text = lines.select("file", "pos", "loaded_at", clean_line("line").alias("content"))
-    prints = text.groupBy("file").agg(
+    hashed = text.select("file", "pos", "loaded_at", F.xxhash64("content").alias("_h1"),
+                         F.hash("content").alias("_h2"), F.octet_length("content").alias("_len"))
+    checkpoint_root(lines.sparkSession)
+    numbered = number_within(hashed, "file", "pos").checkpoint()
+    prints = numbered.groupBy("file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.min("loaded_at").alias("loaded_at"),
-        F.sum(F.xxhash64("pos", "content").cast("decimal(38,0)")).alias("_h1"),
-        F.sum(F.hash("content", "pos").cast("decimal(38,0)")).alias("_h2"),
-        F.sum(F.octet_length("content")).alias("_bytes"))
-    group = Window.partitionBy("lines", "_h1", "_h2", "_bytes")
+        F.sum(F.xxhash64("line_no", "_h1").cast("decimal(38,0)")).alias("_f1"),
+        F.sum(F.hash("_h2", "line_no").cast("decimal(38,0)")).alias("_f2"),
+        F.sum("_len").alias("_bytes"))
+    group = Window.partitionBy("lines", "_f1", "_f2", "_bytes")
     first = F.min(F.struct("loaded_at", "file")).over(group)
     candidates = (prints.withColumn("same_as", first.getField("file"))
                   .where(F.col("same_as") != F.col("file"))
                   .select("file", "same_as", "lines"))
-    # Exact check: every line of a candidate equals the line at the same
-    # position in the file it repeats.
-    mine = text.select("file", "pos", "content")
-    originals = candidates.select(F.col("same_as").alias("file")).distinct()
-    theirs = (text.join(originals, "file", "left_semi")
-              .select(F.col("file").alias("same_as"), "pos", F.col("content").alias("_their")))
-    matched = (candidates.join(mine, "file").join(theirs, ["same_as", "pos"], "left")
+    # Exact check: line n of a candidate equals line n of the file it repeats.
+    involved = (candidates.select("file").union(candidates.select(F.col("same_as").alias("file")))
+                .distinct())
+    positions = numbered.select("file", "pos", "line_no").join(involved, "file", "left_semi")
+    contents = text.join(involved, "file", "left_semi").join(positions, ["file", "pos"])
+    mine = contents.select("file", "line_no", "content")
+    theirs = contents.select(F.col("file").alias("same_as"), "line_no", F.col("content").alias("_their"))
+    matched = (candidates.join(mine, "file").join(theirs, ["same_as", "line_no"], "left")
                .groupBy("file", "same_as", "lines")
                .agg(F.count_if(F.col("content").eqNullSafe(F.col("_their"))).alias("_equal")))
     return matched.where(F.col("_equal") == F.col("lines")).select("file", "same_as", "lines")
