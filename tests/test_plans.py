@@ -44,7 +44,7 @@ def test_per_store_top_k_limits_before_the_shuffle(spark, sf):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
-@pytest.mark.parametrize("query", [line_reports.top_stores_by_net_paid, quality.resent_files,
+@pytest.mark.parametrize("query", [line_reports.top_stores_by_net_paid, quality.key_spelling_variants,
                                    time_series.moving_average_net_paid_by_store,
                                    store_metrics.store_share_of_net_paid])
 def test_no_python_in_the_plan(spark, sf, query):
