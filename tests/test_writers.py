@@ -58,3 +58,24 @@ def test_store_table_and_rejects(spark, sf, scratch):
     bad = spark.read.parquet(f"{scratch}/store_rejected")
     assert good.count() + bad.count() == tables.store_text(spark, sf).where(F.trim("line") != "").count()
     assert set(r.reason for r in bad.collect()) <= {"short line"} | {f"bad {c}" for c in schemas.STORE_NAMES}
+
+
+def test_load_day_merges_in_steps_equal_one_merge(spark, sf, scratch):
+    import datetime
+
+    from tillroll.plans import load_merge
+
+    lines = tables.store_sales_text(spark, sf)
+    stepwise, at_once = f"{scratch}/steps", f"{scratch}/once"
+    days = [datetime.date(1999, 1, 1), datetime.date(2000, 6, 1)]
+    merged = [load_merge.merge_load_days(spark, lines, stepwise, through=day) for day in days]
+    merged.append(load_merge.merge_load_days(spark, lines, stepwise))
+    assert all(m > 0 for m in merged)
+    assert load_merge.merge_load_days(spark, lines, stepwise, through=days[0]) == 0
+    assert load_merge.merge_load_days(spark, lines, stepwise) == 0
+    load_merge.merge_load_days(spark, lines, at_once)
+    a = load_merge.saved_totals(spark, stepwise)
+    b = load_merge.saved_totals(spark, at_once)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
+    recorded = spark.read.parquet(f"{stepwise}/merged_days")
+    assert recorded.count() == recorded.select("load_day").distinct().count() == sum(merged)
