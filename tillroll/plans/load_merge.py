@@ -2,15 +2,20 @@
 
 The saved state lives under one folder:
 
-    totals/version=<n>/   totals per (store_sk, date_sk) after merge n
-    merged_days/          load_day, version: which load days each merge added
-    rejected/version=<n>/ lines set aside by merge n
-
-A merge reads the load days not yet recorded, sums their lines per (store,
-date), adds them to the latest totals with one grouped sum and writes the
-result as the next version; recording the days comes last, so a merge
-stopped halfway is simply redone.  Running a recorded load day again
-changes nothing.
+    totals/version=<n>/month=<yyyymm>/  totals per (store_sk, date_sk) of one sale
+                                        month, as rewritten by merge n
+    manifest/                           rows (load_day, month, version): the load days
+                                        merge n added and the months it rewrote
+    rejected/version=<n>/               lines set aside by merge n
+
+A merge reads the load days not yet recorded and sums their lines per (store,
+date).  Only the sale months those sums touch are rewritten: each such month's
+latest totals plus the new sums, with one grouped sum, as version n.  The
+current table is the latest version of every month.  The manifest append
+comes last and is a single write, so a merge stopped halfway leaves only an
+unreferenced folder and is simply redone.  Running a recorded load day again
+changes nothing.  A run costs in proportion to the months it touches, not to
+the whole table.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.dates import load_day
+from tillroll.functions.dates import date_of_key, load_day
 from tillroll.functions.text import parse_integer, parse_money, with_fields
 from tillroll.session import path_exists, scratch_path
 from tillroll.sources import tables
@@ -38,18 +43,43 @@ def _parse(lines: DataFrame) -> DataFrame:
                         reason.alias("reason"), (present & reason.isNull()).alias("counted"))
 
 
+_MANIFEST_SCHEMA = "load_day date, month int, version int"
+
+
+def _manifest(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    path = f"{state_dir}/manifest"
+    return spark.read.parquet(path) if path_exists(spark, path) else None
+
+
 def latest_version(spark: SparkSession, state_dir: str) -> int:
-    manifest = f"{state_dir}/merged_days"
-    if not path_exists(spark, manifest):
+    manifest = _manifest(spark, state_dir)
+    if manifest is None:
         return 0
-    return int(spark.read.parquet(manifest).select(F.max("version")).first()[0] or 0)
+    return int(manifest.select(F.max("version")).first()[0] or 0)
 
 
-def saved_totals(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    version = latest_version(spark, state_dir)
-    if version == 0:
+def _month_of(date_sk) -> F.Column:
+    date = date_of_key(date_sk)
+    return (F.year(date) * 100 + F.month(date)).cast("int")
+
+
+def saved_totals(spark: SparkSession, state_dir: str, months: list[int] | None = None) -> DataFrame | None:
+    """store_sk, date_sk, net_paid, lines: the latest totals of every month (or of `months`).
+
+    The month-to-version map is one small row per month, so only the folders
+    holding current totals are listed and read.
+    """
+    manifest = _manifest(spark, state_dir)
+    if manifest is None:
         return None
-    return spark.read.parquet(f"{state_dir}/totals/version={version}")
+    current = manifest.where(F.col("month").isNotNull()).groupBy("month").agg(F.max("version").alias("version"))
+    if months is not None:
+        current = current.where(F.col("month").isin(months))
+    paths = [f"{state_dir}/totals/version={r.version}/month={r.month}" for r in current.collect()]
+    if not paths:
+        return spark.createDataFrame([], "store_sk bigint, date_sk bigint, net_paid decimal(28,2), lines bigint")
+    read = spark.read.option("basePath", f"{state_dir}/totals").parquet(*paths)
+    return read.select("store_sk", "date_sk", "net_paid", "lines")
 
 
 def merge_load_days(spark: SparkSession, lines: DataFrame, state_dir: str, through=None) -> int:
@@ -57,13 +87,14 @@ def merge_load_days(spark: SparkSession, lines: DataFrame, state_dir: str, throu
 
     Returns the number of load days merged by this run.
     """
-    manifest = f"{state_dir}/merged_days"
     parsed = _parse(lines)
     days = parsed.select("load_day").distinct()
     if through is not None:
         days = days.where(F.col("load_day") <= F.lit(through))
-    if path_exists(spark, manifest):
-        days = days.join(spark.read.parquet(manifest).select("load_day"), "load_day", "left_anti")
+    manifest = _manifest(spark, state_dir)
+    if manifest is not None:
+        done = manifest.where(F.col("load_day").isNotNull()).select("load_day")
+        days = days.join(done, "load_day", "left_anti")
     days = days.checkpoint()
     count = days.count()
     if count == 0:
@@ -71,15 +102,20 @@ def merge_load_days(spark: SparkSession, lines: DataFrame, state_dir: str, throu
     version = latest_version(spark, state_dir) + 1
     todo = parsed.join(days, "load_day", "left_semi")
     delta = (todo.where("counted").groupBy("store_sk", "date_sk")
-             .agg(F.sum("net_paid").alias("net_paid"), F.count(F.lit(1)).alias("lines")))
-    previous = saved_totals(spark, state_dir)
+             .agg(F.sum("net_paid").alias("net_paid"), F.count(F.lit(1)).alias("lines"))).checkpoint()
+    months = [r.month for r in delta.select(_month_of("date_sk").alias("month")).distinct().collect()]
+    previous = saved_totals(spark, state_dir, months)
     merged = delta if previous is None else previous.unionByName(delta)
-    merged = merged.groupBy("store_sk", "date_sk").agg(
-        F.sum("net_paid").cast("decimal(28,2)").alias("net_paid"), F.sum("lines").alias("lines"))
-    merged.write.mode("overwrite").parquet(f"{state_dir}/totals/version={version}")
+    merged = (merged.groupBy("store_sk", "date_sk")
+              .agg(F.sum("net_paid").cast("decimal(28,2)").alias("net_paid"),
+                   F.sum("lines").cast("bigint").alias("lines"))
+              .withColumn("month", _month_of("date_sk")))
+    merged.write.mode("overwrite").partitionBy("month").parquet(f"{state_dir}/totals/version={version}")
     (todo.where(F.col("reason").isNotNull()).select("file", "pos", "line", "reason")
      .write.mode("overwrite").parquet(f"{state_dir}/rejected/version={version}"))
-    days.select("load_day", F.lit(version).alias("version")).write.mode("append").parquet(manifest)
+    recorded = days.select("load_day", F.lit(None).cast("int").alias("month"), F.lit(version).alias("version"))
+    rewritten = spark.createDataFrame([(None, m, version) for m in months], _MANIFEST_SCHEMA)
+    recorded.unionByName(rewritten).coalesce(1).write.mode("append").parquet(f"{state_dir}/manifest")
     return count
 
 
