@@ -13,7 +13,6 @@ from tillroll.functions.text import clean_line, field, is_blank, parse_integer,
 from tillroll.operators.ranking import top_k_distinct_totals
 from tillroll.plans.ingest import type_sales_lines
 from tillroll.plans.line_reports import STORE_NET_PAID, classify_sales_lines
-from tillroll.session import path_exists
 from tillroll.sources.text_files import positions, scan_columns
 
 TEXT_SCHEMA = "value string"
