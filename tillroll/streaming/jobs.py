@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll import schemas
 from tillroll.constants import DEFAULT_END, DEFAULT_K, DEFAULT_START, UNIX_EPOCH_DAY_KEY
 from tillroll.functions.dates import load_day
-from tillroll.functions.text import clean_line, field, is_blank, parse_integer, parse_money, split_fields
+from tillroll.functions.text import (clean_line, field, is_blank, parse_integer, parse_money, split_fields,
+                                     with_fields)
 from tillroll.operators.ranking import top_k_distinct_totals
 from tillroll.plans.ingest import type_sales_lines
 from tillroll.plans.line_reports import STORE_NET_PAID, classify_sales_lines
@@ -88,15 +89,14 @@ def loaded_sales(spark: SparkSession, table_path: str) -> DataFrame:
 # -- running totals ----------------------------------------------------------------
 
 def _day_totals_lines(lines: DataFrame) -> DataFrame:
-    parts = split_fields("line")
-    date_text = field(parts, schemas.SALE_DATE)
-    value_text = field(parts, schemas.NET_PAID_INC_TAX)
+    texts = with_fields(lines, {"_d": schemas.SALE_DATE, "_v": schemas.NET_PAID_INC_TAX}, ["file", "line"])
+    date_text, value_text = F.col("_d"), F.col("_v")
     date = parse_integer(date_text)
     value = parse_money(value_text)
     present = date_text.isNotNull() & value_text.isNotNull()
     reason = F.when(present & date.isNull(), F.lit("unparsable sale date")).when(
         present & value.isNull(), F.lit("unparsable net_paid_inc_tax"))
-    return lines.select("file", "line", date.alias("date_sk"), value.alias("value"), reason.alias("reason"),
+    return texts.select("file", "line", date.alias("date_sk"), value.alias("value"), reason.alias("reason"),
                         (present & date.isNotNull() & value.isNotNull()).alias("counted"))
 
 
@@ -283,8 +283,8 @@ def store_day_totals_stream(spark: SparkSession, landing_dir: str, out_path: str
     lines = arriving_lines(spark, landing_dir, files_per_batch)
     counted = classify_sales_lines(lines.withColumn("pos", F.lit(None).cast("bigint")),
                                    STORE_NET_PAID, -(2 ** 62), 2 ** 62).where("counted")
-    parts = split_fields("line")
-    dated = counted.withColumn("date_sk", parse_integer(field(parts, schemas.SALE_DATE)))
+    dated = with_fields(counted, {"_d": schemas.SALE_DATE}, ["key", "value"]).withColumn(
+        "date_sk", parse_integer("_d"))
     dated = dated.withColumn("sale_day", F.timestamp_seconds(
         (F.col("date_sk") - F.lit(UNIX_EPOCH_DAY_KEY)) * F.lit(86400)))
     totals = (dated.withWatermark("sale_day", f"{lateness_days} days")
