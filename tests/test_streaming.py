@@ -82,6 +82,8 @@ def test_ranking_after_each_batch(spark, scratch):
     batch = L.rank_line_totals(read_text_lines(spark, landing), L.STORE_NET_PAID, 10, START, END)
     assert got == [list(r) for r in batch.collect()]
     assert got[:3] == [[7, 500.0], [9, 400.0], [1, 301.0]]
+    rejected = spark.read.parquet(f"{scratch}/rankings_rejected").collect()
+    assert [(r.file, r.reason) for r in rejected] == [("c.dat", "unparsable sale date")]
     assert spark.read.parquet(f"{scratch}/rankings").select("batch_id").distinct().count() == 4
 
 

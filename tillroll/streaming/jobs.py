@@ -128,23 +128,29 @@ def current_daily_totals(spark: SparkSession, updates_path: str) -> DataFrame:
 
 def top_stores_stream(spark: SparkSession, landing_dir: str, rankings_path: str, checkpoint: str,
                       k: int = DEFAULT_K, start: int = DEFAULT_START, end: int = DEFAULT_END,
-                      files_per_batch: int = 100, available_now: bool = True) -> StreamingQuery:
+                      files_per_batch: int = 100, available_now: bool = True,
+                      rejected_path: str | None = None) -> list[StreamingQuery]:
     """The store ranking by net paid, republished after each batch of files.
 
     Store totals are streaming state (one row per store); after each batch
     the whole state is ranked and the ranking written to
-    `<rankings_path>/batch_id=<id>`.
+    `<rankings_path>/batch_id=<id>`.  Unparsable lines go, with their reason,
+    to `rejected_path` (default: beside the rankings) through the file sink.
     """
     lines = arriving_lines(spark, landing_dir, files_per_batch)
-    counted = classify_sales_lines(lines.withColumn("pos", F.lit(None).cast("bigint")),
-                                   STORE_NET_PAID, start, end).where("counted")
-    totals = counted.groupBy(F.col("key").alias("store_sk")).agg(F.sum("value").alias("net_paid"))
+    classified = classify_sales_lines(lines.withColumn("pos", F.lit(None).cast("bigint")),
+                                      STORE_NET_PAID, start, end)
+    totals = (classified.where("counted").groupBy(F.col("key").alias("store_sk"))
+              .agg(F.sum("value").alias("net_paid")))
 
     def publish(state: DataFrame, batch_id: int) -> None:
         ranking = top_k_distinct_totals(state, "store_sk", "net_paid", k)
         _overwrite_batch(ranking.select("store_sk", F.col("net_paid").cast("double")), rankings_path, batch_id)
 
-    return _start(totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, available_now)
+    rejects = (classified.where(F.col("reason").isNotNull()).select("file", "line", "reason")
+               .writeStream.format("parquet").option("path", rejected_path or f"{rankings_path}_rejected"))
+    return [_start(totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, available_now),
+            _start(rejects, f"{checkpoint}_rejected", available_now)]
 
 
 def current_ranking(spark: SparkSession, rankings_path: str) -> DataFrame:
