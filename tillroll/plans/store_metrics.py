@@ -95,8 +95,8 @@ def store_share_of_net_paid(spark: SparkSession, tables_dir: str, start: int = D
     row is gathered into one task and nothing is joined.
     """
     totals = store_net_paid_totals(tables.store_sales(spark, tables_dir), start, end)
-    grand = totals.select(F.sum("net_paid").cast("double")).scalar()
-    share = F.when(grand != F.lit(0.0), F.col("net_paid").cast("double") / grand)
+    grand = totals.select(F.nullif(F.sum("net_paid").cast("double"), F.lit(0.0))).scalar()
+    share = F.col("net_paid").cast("double") / grand
     return totals.select("store_sk", F.col("net_paid").cast("double"), share.alias("share"))
 
 
