@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.constants import DEFAULT_END, DEFAULT_START
@@ -65,17 +65,22 @@ def forecast_daily(daily: DataFrame, horizon: int = 28, weeks: int = 8) -> DataF
     weekday, forecast.
     """
     span = weeks * 7
-    last = daily.groupBy("store_sk").agg(F.max("date_sk").alias("_last"))
-    recent = (daily.join(last, "store_sk")
+    by_store = Window.partitionBy("store_sk")
+    recent = (daily.withColumn("_last", F.max("date_sk").over(by_store))
               .where(F.col("date_sk") > F.col("_last") - F.lit(span))
               .withColumn("weekday", iso_weekday(date_of_key("date_sk"))))
-    sums = recent.groupBy("store_sk", "weekday").agg(F.sum(F.col("net_paid").cast("double")).alias("_sum"))
-    future = last.select("store_sk", "_last", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_ahead"))
-    future = future.select("store_sk", (F.col("_last") + F.col("_ahead")).alias("date_sk"))
-    future = future.withColumn("weekday", iso_weekday(date_of_key("date_sk")))
-    out = future.join(sums, ["store_sk", "weekday"], "left")
-    return out.select("store_sk", "date_sk", "weekday",
-                      (F.coalesce(F.col("_sum"), F.lit(0.0)) / F.lit(float(weeks))).alias("forecast"))
+    per_weekday = recent.groupBy("store_sk", "_last", "weekday").agg(
+        F.sum(F.col("net_paid").cast("double")).alias("_sum"))
+    # At most seven (weekday, total) pairs per store.
+    profiles = per_weekday.groupBy("store_sk", "_last").agg(
+        F.collect_list(F.struct("weekday", "_sum")).alias("_days"))
+    future = profiles.select("store_sk", "_last", "_days",
+                             F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_ahead"))
+    future = future.withColumn("date_sk", F.col("_last") + F.col("_ahead")).withColumn(
+        "weekday", iso_weekday(date_of_key("date_sk")))
+    total = F.aggregate(F.filter("_days", lambda e: e["weekday"] == F.col("weekday")),
+                        F.lit(0.0), lambda acc, e: acc + e["_sum"])
+    return future.select("store_sk", "date_sk", "weekday", (total / F.lit(float(weeks))).alias("forecast"))
 
 
 def forecast_daily_net_paid_by_store(spark: SparkSession, tables_dir: str, horizon: int = 28,
