@@ -250,3 +250,15 @@ def test_line_numbers_span_partitions(spark):
     assert got[("big", 0)] == 0 and got[("big", 7 * 499)] == 499
     assert all(got[("big", p * 7)] == p for p in range(500))
     assert got[("x", 1)] == 0 and got[("x", 3)] == 1 and got[("y", 5)] == 0
+
+
+def test_rank_totals_collapses_or_keeps_ties(spark):
+    from tillroll.operators.ranking import rank_totals
+
+    # made-up totals: 9 and 10 tie, as do 3 and 30
+    totals = spark.createDataFrame([(9, 200), (10, 200), (1, 150), (3, 5), (30, 5)], "k bigint, t bigint")
+    assert [tuple(r) for r in rank_totals(totals, "k", "t", 10).collect()] == [(9, 200), (1, 150), (30, 5)]
+    assert [tuple(r) for r in rank_totals(totals, "k", "t", 4, ties="keep").collect()] == [
+        (10, 200), (9, 200), (1, 150), (3, 5)]
+    with pytest.raises(ValueError):
+        rank_totals(totals, "k", "t", 1, ties="other")

@@ -53,3 +53,17 @@ def top_k_per_group(df: DataFrame, group: str | list[str], order: list[Column],
     window = Window.partitionBy(*group).orderBy(*order)
     return (df.withColumn(rank, F.row_number().over(window).cast("int"))
             .where(F.col(rank) <= F.lit(k)))
+
+
+def rank_totals(totals: DataFrame, key: str, total: str, k: int, ties: str = "collapse") -> DataFrame:
+    """The k largest totals, descending.
+
+    ties='collapse': equal totals give one row with the greatest key as text.
+    ties='keep': every key keeps its row; equal totals are ordered by key as
+    text ascending, and rows tied at position k are cut by that order.
+    """
+    if ties == "collapse":
+        return top_k_distinct_totals(totals, key, total, k)
+    if ties == "keep":
+        return top_k_by(totals, [F.col(total).desc(), key_text(key).asc()], k).select(key, total)
+    raise ValueError(f"ties must be 'collapse' or 'keep', not {ties!r}")
