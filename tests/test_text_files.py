@@ -133,3 +133,14 @@ def test_command_line_runs_a_report(spark, scratch):
         "2451851\t621.0", "2451485\t216.0", "2451392\t108.0"]
     assert cli.main(["days", "3", str(START), str(END), f"{scratch}/sales", f"{scratch}/out"]) == 1
     assert cli.main(["stores", "x"]) == 2
+
+
+def test_resumed_ranking_is_written_in_rank_order(spark, scratch):
+    from tillroll.plans.saved_ranking import resume_store_ranking
+
+    _stage(scratch)
+    out = f"{scratch}/out"
+    L.run_line_report(spark, L.STORE_NET_PAID, 10, START, END, f"{scratch}/sales", out)
+    ranking = resume_store_ranking(spark, f"{out}/totals", f"{scratch}/resumed", k=3)
+    assert [list(r) for r in ranking.collect()] == [[7, 500.0], [9, 200.0], [1, 150.5]]
+    assert [r.value for r in spark.read.text(f"{scratch}/resumed").collect()] == ["7\t500.0", "9\t200.0", "1\t150.5"]

@@ -25,12 +25,22 @@ def save_store_totals(spark: SparkSession, tables_dir: str, path: str, start: in
     write_tsv(line_totals(lines, STORE_NET_PAID, start, end), path)
 
 
+def resume_store_ranking(spark: SparkSession, totals_path: str, out_path: str, k: int = DEFAULT_K) -> DataFrame:
+    """Rank saved 'store<TAB>total' lines without the sales lines; write the ranking as ordered TSV.
+
+    Fails when `out_path` exists.
+    """
+    ranking = rank_saved_totals(spark, totals_path, STORE_NET_PAID, k)
+    write_tsv(ranking, out_path, ordered=True)
+    return ranking
+
+
 def rank_saved_store_totals(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K,
                             start: int = DEFAULT_START, end: int = DEFAULT_END) -> DataFrame:
     """Save the per-store totals, then rank them from the saved text only."""
     path = scratch_path(spark, "store-totals")
     save_store_totals(spark, tables_dir, path, start, end)
-    return rank_saved_totals(spark, path, STORE_NET_PAID, k)
+    return resume_store_ranking(spark, path, f"{path}-ranking", k)
 
 
 def daily_totals_split_by_period(spark: SparkSession, tables_dir: str, start: int = DEFAULT_START,
