@@ -144,3 +144,17 @@ def test_resumed_ranking_is_written_in_rank_order(spark, scratch):
     ranking = resume_store_ranking(spark, f"{out}/totals", f"{scratch}/resumed", k=3)
     assert [list(r) for r in ranking.collect()] == [[7, 500.0], [9, 200.0], [1, 150.5]]
     assert [r.value for r in spark.read.text(f"{scratch}/resumed").collect()] == ["7\t500.0", "9\t200.0", "1\t150.5"]
+
+
+def test_command_line_floor_space_and_periods(spark, scratch):
+    from tillroll import cli
+
+    _stage(scratch)
+    args = [str(START), str(END), f"{scratch}/sales"]
+    assert cli.main(["floor_space", "2", *args, f"{scratch}/stores", f"{scratch}/r4"]) == 0
+    assert [r.value for r in spark.read.text(f"{scratch}/r4/ranking").collect()] == [
+        "1\t150.5\t9000", "2\t40.25\t9000"]
+    assert cli.main(["periods", *args, f"{scratch}/periods"]) == 0
+    periods = sorted(r.period for r in spark.read.parquet(f"{scratch}/periods").select("period").distinct().collect())
+    assert periods == [0, 1, 2, 3, 4]
+    assert cli.main(["--strict", "stores", "10", *args, f"{scratch}/strict"]) == 1
