@@ -11,8 +11,6 @@ from tests.conftest import assert_same_rows, duck_rows
 
 MODULES = (line_reports, saved_ranking, typed_reports, ingest, load_merge, quality, store_metrics,
            time_series, baskets, estimates)
-STREAM_ONLY = {"stream_daily_net_paid_inc_tax", "stream_distinct_lines", "stream_ingest_store_sales_text",
-               "stream_late_lines_by_load_day", "stream_top_stores_by_net_paid"}
 
 
 def query(name):
@@ -22,7 +20,7 @@ def query(name):
     raise LookupError(name)
 
 
-BATCH = sorted(set(all_reference_sql()) - STREAM_ONLY)
+BATCH = sorted(all_reference_sql())
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
