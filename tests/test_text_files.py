@@ -1,4 +1,7 @@
-"""Reading raw text files with byte positions, and the jobs that write reports."""
+"""Reading raw text files with byte positions, and the jobs that write reports.
+
+All files here are made up for the tests.
+"""
 
 from __future__ import annotations
 
