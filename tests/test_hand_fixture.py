@@ -262,3 +262,20 @@ def test_rank_totals_collapses_or_keeps_ties(spark):
         (10, 200), (9, 200), (1, 150), (3, 5)]
     with pytest.raises(ValueError):
         rank_totals(totals, "k", "t", 1, ties="other")
+
+
+def test_ranks_within_a_group_span_partitions(spark):
+    from tillroll.operators.numbering import rank_within
+
+    # made-up totals: one large group with ties, and a small one
+    rows = [("big", i, float(i // 3)) for i in range(300)] + [("small", 1, 5.0), ("small", 2, 5.0), ("small", 3, 1.0)]
+    df = spark.createDataFrame(rows, "g string, k long, v double").repartition(4)
+    spark.conf.set("spark.sql.shuffle.partitions", "6")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r.g, r.k): r.rank for r in rank_within(df, "g", "v").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for g, k, v in rows:
+        assert got[(g, k)] == 1 + sum(1 for g2, _, v2 in rows if g2 == g and v2 > v)

@@ -45,3 +45,22 @@ def number_within(df: DataFrame, group: str, order: str, alias: str = "line_no")
     bases = counts.select("_part", group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
     numbered = local.join(bases, ["_part", group])
     return numbered.select(*df.columns, (F.col("_base") + F.col("_local")).alias(alias))
+
+
+def rank_within(df: DataFrame, group: str, value: str, alias: str = "rank") -> DataFrame:
+    """`df` with `alias` = 1 + the number of rows in the same group with a larger `value`.
+
+    Equal values share a rank and the next rank is skipped.  Rows are
+    range-partitioned on (group, value descending), which never splits equal
+    keys across partitions; each partition ranks its slice of a group, and the
+    rows of the same group in earlier partitions, all larger, are added.
+    """
+    ordered = (df.repartitionByRange(F.col(group), F.col(value).desc())
+               .withColumn("_part", F.spark_partition_id()))
+    local = ordered.withColumn("_local", F.rank().over(
+        Window.partitionBy("_part", group).orderBy(F.col(value).desc())))
+    counts = local.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = counts.select("_part", group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
+    ranked = local.join(bases, ["_part", group])
+    return ranked.select(*df.columns, (F.col("_base") + F.col("_local")).cast("int").alias(alias))

@@ -7,11 +7,12 @@ shuffle, and only then joins or ranks the much smaller per-key rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.constants import DEFAULT_END, DEFAULT_K, DEFAULT_START
 from tillroll.functions.dates import period_of
+from tillroll.operators.numbering import rank_within
 from tillroll.operators.ranking import key_text, top_k_per_group, with_position
 from tillroll.plans.typed_reports import floor_space_per_key, sales_in_range, store_net_paid_totals
 from tillroll.sources import tables
@@ -176,11 +177,15 @@ def net_paid_by_state_and_city(spark: SparkSession, tables_dir: str, start: int
 
 def rank_stores_within_state(spark: SparkSession, tables_dir: str, start: int = DEFAULT_START,
                              end: int = DEFAULT_END) -> DataFrame:
-    """Each located store's rank by total net paid within its state (ties share a rank)."""
+    """Each located store's rank by total net paid within its state (ties share a rank).
+
+    The ranking is range-partitioned, so a state with a great many stores is
+    ranked by several tasks.
+    """
     totals = store_net_paid_totals(tables.store_sales(spark, tables_dir), start, end)
     placed = totals.join(store_locations(tables.store(spark, tables_dir)), "store_sk")
-    rank = F.rank().over(Window.partitionBy("state").orderBy(F.col("net_paid").desc()))
-    return placed.select("state", "store_sk", F.col("net_paid").cast("double"), rank.cast("int").alias("rank"))
+    ranked = rank_within(placed.select("state", "store_sk", "net_paid"), "state", "net_paid")
+    return ranked.select("state", "store_sk", F.col("net_paid").cast("double"), "rank")
 
 
 def store_period_cube(spark: SparkSession, tables_dir: str, start: int = DEFAULT_START,
