@@ -56,3 +56,11 @@ def test_grand_total_is_a_subquery_not_a_join(spark, sf):
     text = plan(store_metrics.store_share_of_net_paid(spark, sf))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "Subquery" in text
+
+
+def test_state_ranking_windows_are_per_partition_slice(spark, sf):
+    df = store_metrics.rank_stores_within_state(spark, sf)
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(state" in text
+    windows = [line for line in text.splitlines() if "Window [rank(" in line]
+    assert windows and all("_part" in line for line in windows)
