@@ -55,7 +55,7 @@ def duck_rows(tables_dir: str, sql: str):
 
 def normal(value):
     if isinstance(value, float):
-        return "nan" if math.isnan(value) else float(f"{value:.9g}")
+        return "nan" if math.isnan(value) else float(f"{value:.12g}")
     if isinstance(value, decimal.Decimal):
         return normal(float(value))
     if isinstance(value, datetime.datetime) and value.tzinfo is not None:
