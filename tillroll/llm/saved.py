@@ -1,0 +1,18 @@
+"""Saving an intermediate table in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tillroll.session import scratch_path
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """`df`, written once as Parquet under `spark.checkpoint.dir` and read back.
+
+    Later steps read the files instead of computing the rows again, and a lost
+    executor takes none of them along.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
