@@ -23,10 +23,20 @@ from tillroll.llm.saved import saved
 from tillroll.llm.token_counts import vocabulary_path
 from tillroll.sources.tables import read_table
 
-REMEMBERED = 600_000
+REMEMBERED = 1_200_000
 PIECE = "piece int, start bigint, length bigint, ids binary"
 
 
+def small_words(text: str | None) -> list[bytes]:
+    """Stretches between ASCII white space, ASCII capitals made small.
+
+    The vocabulary does that itself, but after composing accents, and some accents only
+    compose with small letters; a text with separate accents keeps its capitals.
+    """
+    data = (text or "").encode()
+    return (data if b"\xcc" in data or b"\xcd" in data else data.lower()).split()
+
+
 class WordIds(dict):
     """Stretch of text without ASCII white space -> its token ids, as packed 32-bit numbers.
 
@@ -40,7 +50,7 @@ class WordIds(dict):
         self.tokenizer.no_padding()
 
     def learn(self, words: set[bytes]) -> None:
-        missing = [word for word in words if word not in self]
+        missing = list(words.difference(self))
         if len(self) + len(missing) > REMEMBERED:
             self.clear()
             missing = list(words)
@@ -69,8 +79,8 @@ def cut_documents(docs: DataFrame, size: int = 4096, end_id: int = 1, vocabulary
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
-                texts = [(text or "").encode().split() for text in rows.column("text").to_pylist()]
-                known.learn({word for text in texts for word in text})
+                texts = [small_words(text) for text in rows.column("text").to_pylist()]
+                known.learn(set().union(*texts))
                 doc, piece, start, ids = [], [], [], []
                 for i, text in enumerate(texts):
                     packed = b"".join(map(known.__getitem__, text)) + end
