@@ -9,6 +9,7 @@ the fullest closes.
 from __future__ import annotations
 
 import functools
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -24,6 +25,7 @@ from tillroll.llm.token_counts import vocabulary_path
 from tillroll.sources.tables import read_table
 
 REMEMBERED = 1_200_000
+CLOSING = re.compile(rb"(?<=[a-z])([,.])(?=[ \n])")
 PIECE = "piece int, start bigint, length bigint, ids binary"
 
 
@@ -31,10 +33,11 @@ def small_words(text: str | None) -> list[bytes]:
     """Stretches between ASCII white space, ASCII capitals made small.
 
     The vocabulary does that itself, but after composing accents, and some accents only
-    compose with small letters; a text with separate accents keeps its capitals.
+    compose with small letters; a text with separate accents keeps its capitals.  A comma
+    or full stop after a small letter stands by itself, as it does in the vocabulary.
     """
     data = (text or "").encode()
-    return (data if b"\xcc" in data or b"\xcd" in data else data.lower()).split()
+    return CLOSING.sub(rb" \1", data if b"\xcc" in data or b"\xcd" in data else data.lower()).split()
 
 
 class WordIds(dict):
@@ -49,13 +52,12 @@ class WordIds(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def learn(self, words: set[bytes]) -> None:
-        missing = list(words.difference(self))
-        if len(self) + len(missing) > REMEMBERED:
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= REMEMBERED:
             self.clear()
-            missing = list(words)
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in missing], add_special_tokens=False)
-        self.update(zip(missing, (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
+        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
 
 
 @functools.lru_cache(maxsize=2)
@@ -80,7 +82,6 @@ def cut_documents(docs: DataFrame, size: int = 4096, end_id: int = 1, vocabulary
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
                 texts = [small_words(text) for text in rows.column("text").to_pylist()]
-                known.learn(set().union(*texts))
                 doc, piece, start, ids = [], [], [], []
                 for i, text in enumerate(texts):
                     packed = b"".join(map(known.__getitem__, text)) + end
