@@ -35,6 +35,7 @@ COUNT_SLOTS = 1 << 21
 SLOT_BLOCK = 1 << 10
 #: Cost of reading one entry of an inverted list, against writing one key.
 SCAN_COST = 0.05
+MARKS = 1 << 24
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int = WORDS) -> list[np.ndarray]:
@@ -152,7 +153,8 @@ def _set_keys(shingles: np.ndarray, levels: np.ndarray, boundary: int) -> tuple[
         a, b = np.triu_indices(len(first), 1)
         keys.append(scramble(first[a] * np.uint64(3) + first[b]))
         places.append(np.zeros(len(a), np.int64))
-    return np.concatenate(keys), np.concatenate(places), int(1000 * level.mean())
+    # sets that meet by chance in a shortened key fail the comparison later
+    return np.concatenate(keys) >> np.uint64(16), np.concatenate(places), int(1000 * level.mean())
 
 
 def _may_match(size_a, place_a, size_b, place_b):
@@ -233,12 +235,28 @@ def _unsettled_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                     yield pa.RecordBatch.from_pydict({"a": pa.array(np.full(len(b), part["set"][i])), "b": pa.array(b)})
 
 
+def _in_lists(lists: DataFrame) -> Callable[[int], bool]:
+    """A test that is true for every set in `lists`, and false for most others.
+
+    One bit for each of 2 ** 24 remainders, whatever the number of sets.  When few bits
+    are left unset, sets that are in no list pass too; they cost space and match nothing.
+    """
+    slot = F.col("set").bitwiseAND(MARKS - 1)
+    marks = lists.groupBy((slot / 32768).cast("int").alias("block")).agg(
+        F.bitmap_construct_agg((slot % 32768).cast("int")).alias("bits")).collect()
+    bits = np.zeros((MARKS // 32768, 4096), np.uint8)
+    for row in marks:
+        bits[row.block] = np.frombuffer(row.bits, np.uint8)
+    known = lists.sparkSession.sparkContext.broadcast(bits.ravel())
+    return lambda name: bool(known.value[(name & MARKS - 1) >> 3] >> (name & 7) & 1)
+
+
 def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets whose similarity is high enough, by their whole sets."""
     a, b = (sets.select(F.col("set").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
     both = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(a, "a").join(b, "b")
-            .where(100 * both >= PERCENT * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
+            .where(100 * both >= PERCENT * (F.size("of_a") + F.size("of_b") - both)).select("a", "b").distinct())
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -265,13 +283,19 @@ def link_documents(docs: DataFrame) -> DataFrame:
     lists = saved(by_key(entries, F.desc("common"), "set").mapInArrow(
         _shared_lists, "key bigint, set bigint, size int, place int, pivot bigint, near boolean"), "shared-lists")
 
+    listed = _in_lists(lists)
+
     def shingled(part: pa.RecordBatch, sets: list[np.ndarray], state: dict) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"set": part.column("set"), "shingles": pa.array(
-            [s.view(np.int64) for s in sets], pa.list_(pa.int64()))})
+        found = []
+        for shingles in sets:
+            name = set_id(shingles)
+            if len(shingles) and listed(name) and name not in state:
+                state[name] = True
+                found.append((name, shingles.view(np.int64)))
+        return pa.RecordBatch.from_pydict({"set": pa.array([n for n, _ in found], pa.int64()),
+                                           "shingles": pa.array([s for _, s in found], pa.list_(pa.int64()))})
 
-    one_each = (named.join(lists.select("set").distinct(), "set").groupBy("set").agg(F.min("doc_id").alias("doc_id")))
-    sets = saved(_over_sets(docs.join(one_each, "doc_id"), "set bigint, shingles array<bigint>", shingled)
-                 .dropDuplicates(["set"]), "sets")
+    sets = saved(_over_sets(docs.select("text"), "set bigint, shingles array<bigint>", shingled), "sets")
 
     to_pivots = lists.where("near and set <> pivot").select(F.col("pivot").alias("a"), F.col("set").alias("b")).distinct()
     links = saved(_matching(to_pivots, sets), "set-links")
