@@ -79,5 +79,5 @@ def test_load_day_merges_in_steps_equal_one_merge(spark, sf, scratch):
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
     recorded = spark.read.parquet(f"{stepwise}/manifest").where("load_day IS NOT NULL")
     assert recorded.count() == recorded.select("load_day").distinct().count() == sum(merged)
-    months = spark.read.parquet(f"{stepwise}/manifest").where("month IS NOT NULL")
-    assert months.select("version").distinct().count() == 3
+    spans = spark.read.parquet(f"{stepwise}/manifest").where("span IS NOT NULL")
+    assert spans.select("version").distinct().count() == 3

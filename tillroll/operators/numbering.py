@@ -4,6 +4,10 @@ Rows are range-partitioned on (group, order), so a group larger than one
 partition spans several tasks.  Each task numbers its rows from 0 per group,
 in order, and each group's numbers are then shifted by the row counts of the
 same group in earlier partitions (one small row per partition and group).
+
+Range bounds come from a sample and can differ from one computation to the next,
+so the rows are saved together with their partition's number, and everything
+after that reads the saved copy.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.session import saved
+
 
 def _local_numbers(group: str):
     def number(batches):
@@ -39,7 +45,7 @@ def number_within(df: DataFrame, group: str, order: str, alias: str = "line_no")
     ordered = (df.repartitionByRange(group, order).sortWithinPartitions(group, order)
                .withColumn("_part", F.spark_partition_id()))
     schema = T.StructType(ordered.schema.fields + [T.StructField("_local", T.LongType())])
-    local = ordered.mapInPandas(_local_numbers(group), schema)
+    local = saved(ordered.mapInPandas(_local_numbers(group), schema), "numbered-lines")
     counts = local.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("_part", group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
@@ -55,8 +61,8 @@ def rank_within(df: DataFrame, group: str, value: str, alias: str = "rank") -> D
     keys across partitions; each partition ranks its slice of a group, and the
     rows of the same group in earlier partitions, all larger, are added.
     """
-    ordered = (df.repartitionByRange(F.col(group), F.col(value).desc())
-               .withColumn("_part", F.spark_partition_id()))
+    ordered = saved(df.repartitionByRange(F.col(group), F.col(value).desc())
+                    .withColumn("_part", F.spark_partition_id()), "ranked-slices")
     local = ordered.withColumn("_local", F.rank().over(
         Window.partitionBy("_part", group).orderBy(F.col(value).desc())))
     counts = local.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))

@@ -291,5 +291,6 @@ def run_daily_totals_by_period(spark: SparkSession, start: int, end: int, input_
     """
     _refuse_existing(spark, out_dir)
     lines = read_text_lines(spark, input_path, with_positions=False)
-    write_by_period(daily_totals_by_period(lines, start, end), out_dir)
-    return spark.read.parquet(out_dir)
+    totals = daily_totals_by_period(lines, start, end)
+    write_by_period(totals, out_dir)
+    return spark.read.schema(totals.schema).parquet(out_dir)

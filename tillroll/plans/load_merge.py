@@ -2,19 +2,19 @@
 
 The saved state lives under one folder:
 
-    totals/version=<n>/month=<yyyymm>/  totals per (store_sk, date_sk) of one sale
-                                        month, as rewritten by merge n
-    manifest/                           rows (load_day, month, version): the load days
-                                        merge n added and the months it rewrote
+    totals/version=<n>/span=<n>/        totals per (store_sk, date_sk) of one 30-day
+                                        span, as rewritten by merge n
+    manifest/                           rows (load_day, span, version): the load days
+                                        merge n added and the spans it rewrote
     rejected/version=<n>/               lines set aside by merge n
 
 A merge reads the load days not yet recorded and sums their lines per (store,
-date).  Only the sale months those sums touch are rewritten: each such month's
+date).  Only the sale spans those sums touch are rewritten: each such span's
 latest totals plus the new sums, with one grouped sum, as version n.  The
-current table is the latest version of every month.  The manifest append
+current table is the latest version of every span.  The manifest append
 comes last and is a single write, so a merge stopped halfway leaves only an
 unreferenced folder and is simply redone.  Running a recorded load day again
-changes nothing.  A run costs in proportion to the months it touches, not to
+changes nothing.  A run costs in proportion to the spans it touches, not to
 the whole table.
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.dates import date_of_key, load_day
+from tillroll.functions.dates import load_day
 from tillroll.functions.text import parse_integer, parse_money, with_fields
 from tillroll.session import path_exists, scratch_path
 from tillroll.sources import tables
@@ -43,7 +43,7 @@ def _parse(lines: DataFrame) -> DataFrame:
                         reason.alias("reason"), (present & reason.isNull()).alias("counted"))
 
 
-_MANIFEST_SCHEMA = "load_day date, month int, version int"
+_MANIFEST_SCHEMA = "load_day date, span bigint, version int"
 
 
 def _manifest(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -58,24 +58,24 @@ def latest_version(spark: SparkSession, state_dir: str) -> int:
     return int(manifest.select(F.max("version")).first()[0] or 0)
 
 
-def _month_of(date_sk) -> F.Column:
-    date = date_of_key(date_sk)
-    return (F.year(date) * 100 + F.month(date)).cast("int")
+def _span_of(date_sk: str) -> F.Column:
+    """The 30-day span of a sale date; any 64-bit date has one."""
+    return F.expr(f"{date_sk} div 30")
 
 
-def saved_totals(spark: SparkSession, state_dir: str, months: list[int] | None = None) -> DataFrame | None:
-    """store_sk, date_sk, net_paid, lines: the latest totals of every month (or of `months`).
+def saved_totals(spark: SparkSession, state_dir: str, spans: list[int] | None = None) -> DataFrame | None:
+    """store_sk, date_sk, net_paid, lines: the latest totals of every span (or of `spans`).
 
-    The month-to-version map is one small row per month, so only the folders
+    The span-to-version map is one small row per span, so only the folders
     holding current totals are listed and read.
     """
     manifest = _manifest(spark, state_dir)
     if manifest is None:
         return None
-    current = manifest.where(F.col("month").isNotNull()).groupBy("month").agg(F.max("version").alias("version"))
-    if months is not None:
-        current = current.where(F.col("month").isin(months))
-    paths = [f"{state_dir}/totals/version={r.version}/month={r.month}" for r in current.collect()]
+    current = manifest.where(F.col("span").isNotNull()).groupBy("span").agg(F.max("version").alias("version"))
+    if spans is not None:
+        current = current.where(F.col("span").isin(spans))
+    paths = [f"{state_dir}/totals/version={r.version}/span={r.span}" for r in current.collect()]
     if not paths:
         return spark.createDataFrame([], "store_sk bigint, date_sk bigint, net_paid decimal(28,2), lines bigint")
     read = spark.read.option("basePath", f"{state_dir}/totals").parquet(*paths)
@@ -103,18 +103,18 @@ def merge_load_days(spark: SparkSession, lines: DataFrame, state_dir: str, throu
     todo = parsed.join(days, "load_day", "left_semi")
     delta = (todo.where("counted").groupBy("store_sk", "date_sk")
              .agg(F.sum("net_paid").alias("net_paid"), F.count(F.lit(1)).alias("lines"))).checkpoint()
-    months = [r.month for r in delta.select(_month_of("date_sk").alias("month")).distinct().collect()]
-    previous = saved_totals(spark, state_dir, months)
+    spans = [r.span for r in delta.select(_span_of("date_sk").alias("span")).distinct().collect()]
+    previous = saved_totals(spark, state_dir, spans)
     merged = delta if previous is None else previous.unionByName(delta)
     merged = (merged.groupBy("store_sk", "date_sk")
               .agg(F.sum("net_paid").cast("decimal(28,2)").alias("net_paid"),
                    F.sum("lines").cast("bigint").alias("lines"))
-              .withColumn("month", _month_of("date_sk")))
-    merged.write.mode("overwrite").partitionBy("month").parquet(f"{state_dir}/totals/version={version}")
+              .withColumn("span", _span_of("date_sk")))
+    merged.write.mode("overwrite").partitionBy("span").parquet(f"{state_dir}/totals/version={version}")
     (todo.where(F.col("reason").isNotNull()).select("file", "pos", "line", "reason")
      .write.mode("overwrite").parquet(f"{state_dir}/rejected/version={version}"))
-    recorded = days.select("load_day", F.lit(None).cast("int").alias("month"), F.lit(version).alias("version"))
-    rewritten = spark.createDataFrame([(None, m, version) for m in months], _MANIFEST_SCHEMA)
+    recorded = days.select("load_day", F.lit(None).cast("bigint").alias("span"), F.lit(version).alias("version"))
+    rewritten = spark.createDataFrame([(None, m, version) for m in spans], _MANIFEST_SCHEMA)
     recorded.unionByName(rewritten).coalesce(1).write.mode("append").parquet(f"{state_dir}/manifest")
     return count
 

@@ -53,37 +53,38 @@ def store_clusters_by_weekly_profile(spark: SparkSession, tables_dir: str, start
 
 
 def forecast_daily(daily: DataFrame, horizon: int = 28, weeks: int = 8) -> DataFrame:
-    """Forecast of each store's daily net paid for `horizon` days after its last sale date.
+    """Forecast of each store's daily net paid for the `horizon` days after the last day of all sales.
 
-    The model is a weekday-seasonal mean with a level correction: the forecast
-    for a day is the store's mean net paid on that weekday over its last
-    `weeks` weeks of history (days without sales counting as 0).  Everything
-    is a keyed aggregate or a bounded per-store explode, so stores are
-    forecast in parallel.
+    The model is a weekday-seasonal mean: the forecast for a day is the store's mean net
+    paid on that weekday over the last `weeks` weeks (days without sales counting as 0),
+    or over as many of them as have passed since its first sale.  A store without sales
+    in that time has no forecast.  Everything is a keyed aggregate or a bounded per-store
+    explode, so stores are forecast in parallel.
 
     `daily` holds store_sk, date_sk, net_paid.  Columns: store_sk, date_sk,
     weekday, forecast.
     """
-    span = weeks * 7
-    by_store = Window.partitionBy("store_sk")
-    recent = (daily.withColumn("_last", F.max("date_sk").over(by_store))
-              .where(F.col("date_sk") > F.col("_last") - F.lit(span))
+    last = daily.select(F.max("date_sk")).scalar()
+    dated = daily.withColumn("_last", last)
+    began = dated.groupBy("store_sk").agg(F.min("date_sk").alias("_first"))
+    recent = (dated.where(F.col("date_sk") > F.col("_last") - F.lit(weeks * 7))
               .withColumn("weekday", iso_weekday(date_of_key("date_sk"))))
-    per_weekday = recent.groupBy("store_sk", "_last", "weekday").agg(
-        F.sum(F.col("net_paid").cast("double")).alias("_sum"))
+    per_weekday = (recent.groupBy("store_sk", "_last", "weekday").agg(F.sum(F.col("net_paid").cast("double")).alias("_sum"))
+                   .join(began, "store_sk"))
+    passed = F.least(F.lit(weeks), F.ceil((F.col("_last") - F.col("_first") + 1) / 7)).cast("double")
     # At most seven (weekday, total) pairs per store.
-    profiles = per_weekday.groupBy("store_sk", "_last").agg(
+    profiles = per_weekday.groupBy("store_sk", "_last", passed.alias("_weeks")).agg(
         F.collect_list(F.struct("weekday", "_sum")).alias("_days"))
-    future = profiles.select("store_sk", "_last", "_days",
+    future = profiles.select("store_sk", "_last", "_weeks", "_days",
                              F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_ahead"))
     future = future.withColumn("date_sk", F.col("_last") + F.col("_ahead")).withColumn(
         "weekday", iso_weekday(date_of_key("date_sk")))
     total = F.aggregate(F.filter("_days", lambda e: e["weekday"] == F.col("weekday")),
                         F.lit(0.0), lambda acc, e: acc + e["_sum"])
-    return future.select("store_sk", "date_sk", "weekday", (total / F.lit(float(weeks))).alias("forecast"))
+    return future.select("store_sk", "date_sk", "weekday", (total / F.col("_weeks")).alias("forecast"))
 
 
 def forecast_daily_net_paid_by_store(spark: SparkSession, tables_dir: str, horizon: int = 28,
                                      weeks: int = 8) -> DataFrame:
-    """Each store's forecast daily net paid for the `horizon` days after its history ends."""
+    """Each store's forecast daily net paid for the `horizon` days after the last day of sales."""
     return forecast_daily(daily_store_totals(tables.store_sales(spark, tables_dir)), horizon, weeks)

@@ -139,11 +139,14 @@ def stores_without_sales(spark: SparkSession, tables_dir: str, start: int = DEFA
 
 
 def late_lines(lines: DataFrame, max_delay: int) -> DataFrame:
-    """Lines with an integer sale date loaded more than `max_delay` days after it."""
+    """Lines with an integer sale date loaded more than `max_delay` days after it.
+
+    Any 64-bit date counts; `days_late` is null where the difference does not fit an int.
+    """
     texts = with_fields(lines, {"_d": schemas.SALE_DATE}, ["file", "pos", "loaded_at"])
     dated = texts.select("file", "pos", "loaded_at", parse_integer("_d").alias("date_sk"))
     late = dated.where(F.col("date_sk").isNotNull()).withColumn(
-        "days_late", load_day_key("loaded_at") - F.col("date_sk"))
+        "days_late", load_day_key("loaded_at").cast("decimal(20,0)") - F.col("date_sk"))
     return late.where(F.col("days_late") > F.lit(max_delay)).select(
         "file", "pos", "date_sk", "loaded_at", F.col("days_late").try_cast("int").alias("days_late"))
 

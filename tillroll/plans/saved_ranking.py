@@ -48,5 +48,6 @@ def daily_totals_split_by_period(spark: SparkSession, tables_dir: str, start: in
     """Daily net paid including tax from raw lines, saved as one folder per period and read back."""
     path = scratch_path(spark, "daily-totals-by-period")
     lines = tables.store_sales_text(spark, tables_dir)
-    write_by_period(daily_totals_by_period(lines, start, end), path)
-    return spark.read.parquet(path).select("date_sk", "net_paid_inc_tax", "period")
+    totals = daily_totals_by_period(lines, start, end)
+    write_by_period(totals, path)
+    return spark.read.schema(totals.schema).parquet(path).select("date_sk", "net_paid_inc_tax", "period")

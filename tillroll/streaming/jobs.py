@@ -259,7 +259,7 @@ def late_lines_stream(spark: SparkSession, landing_dir: str, updates_path: str,
     lines = arriving_lines(spark, landing_dir, files_per_batch)
     date = parse_integer(field(split_fields("line"), schemas.SALE_DATE))
     day = load_day("loaded_at")
-    days_late = F.unix_date(day) + F.lit(UNIX_EPOCH_DAY_KEY) - date
+    days_late = (F.unix_date(day) + F.lit(UNIX_EPOCH_DAY_KEY)).cast("decimal(20,0)") - date
     marked = lines.select(day.alias("load_day"), date.isNotNull().alias("_dated"),
                           (days_late > F.lit(max_delay)).alias("_late"))
     counts = marked.groupBy("load_day").agg(
