@@ -7,6 +7,7 @@ one long document; all of it is invented for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -162,6 +163,21 @@ def test_models_beat_simple_rules_on_held_out_texts(spark, data_root):
     assert score > base
 
 
+def test_word_model_counts_match_a_plain_count(docs):
+    lower = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
+    rows = [(i, [*WORD.findall(t.translate(lower)), "\n"]) for i, t in texts(docs)]
+    seen = Counter(w for i, found in rows if i is not None and i % 3 for w in found)
+    size, distinct = sum(seen.values()), len(seen)
+    base = lambda found: sum(math.log10((seen[w] + 0.1) / (size + 0.1 * (distinct + 1))) for w in found)
+    training = F.coalesce(F.col("doc_id") % 3 != 0, F.lit(False))
+    scored = word_model.score_texts(docs, training).collect()
+    assert multiset((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in scored) == multiset(
+        (i, len(found), sum(seen[w] > 0 for w in found), size, round(base(found), 6)) for i, found in rows)
+    assert all(r.score < 0 for r in scored)
+    assert word_model.score_texts(docs.limit(0), training).count() == 0
+    assert word_model.score_texts(docs, F.lit(False)).where("n_known = 0 and train_tokens = 0").count() == len(rows)
+
+
 def test_stages_run_on_odd_and_empty_tables(spark, docs):
     for table in (docs, docs.limit(0)):
         for name, stage in corpus_pipeline.STAGES:

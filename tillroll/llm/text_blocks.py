@@ -94,6 +94,15 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, np.flatnonzero(finishes) + 1, np.searchsorted(starts, offsets)
 
 
+def cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The stretches [start, end) of some bytes, as an Arrow column."""
+    offsets = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(ends - starts, out=offsets[1:])
+    taken = data[np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(taken)]
+                                 ).cast(pa.binary())
+
+
 def row_sums(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Sums of `values` between consecutive positions in `rows`, as doubles."""
     sums = np.zeros(len(values) + 1)
