@@ -24,15 +24,48 @@ def test_append_adds_each_file_once(spark, sf, scratch):
     assert ingest.append_sales_lines(spark, first, table, rejected) == 0
     total_files = lines.select("file").distinct().count()
     assert ingest.append_sales_lines(spark, lines, table, rejected) == total_files - 100
-    loaded = spark.read.parquet(table)
+    loaded = ingest.loaded_rows(spark, table)
     good, bad = ingest.type_sales_lines(lines)
     assert loaded.count() == good.count()
     assert loaded.select("file", "pos").distinct().count() == loaded.count()
-    assert spark.read.parquet(rejected).count() == bad.count()
+    assert ingest.loaded_rows(spark, table, rejected).count() == bad.count()
     assert loaded.columns[:23] == list(schemas.STORE_SALES_NAMES)
     assert dict(loaded.dtypes)["ss_net_paid"] == "decimal(7,2)"
 
 
+def test_a_stopped_load_can_be_run_again(spark, sf, scratch, monkeypatch):
+    lines = tables.store_sales_text(spark, sf)
+    table, rejected, write = f"{scratch}/sales", f"{scratch}/rejected", ingest.write_parquet
+
+    def stop_before_manifest(df, path, **options):
+        if path.endswith("_files"):
+            raise RuntimeError("stopped")
+        write(df, path, **options)
+
+    monkeypatch.setattr(ingest, "write_parquet", stop_before_manifest)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest.append_sales_lines(spark, lines, table, rejected)
+    monkeypatch.undo()
+    assert ingest.append_sales_lines(spark, lines, table, rejected) > 0
+    loaded = ingest.loaded_rows(spark, table)
+    assert loaded.count() == loaded.select("file", "pos").distinct().count() == ingest.type_sales_lines(lines)[0].count()
+
+
+def test_files_that_come_late_on_a_merged_day_are_merged(spark, sf, scratch):
+    from tillroll.plans import load_merge
+
+    lines = tables.store_sales_text(spark, sf).withColumn("loaded_at", F.lit("2003-01-01 10:00:00").cast("timestamp"))
+    early = lines.where(F.xxhash64("file") % 2 == 0)
+    assert load_merge.merge_load_days(spark, early, f"{scratch}/late") == 1
+    plan = load_merge.files_to_merge(spark, lines, f"{scratch}/late")._jdf.queryExecution().executedPlan().toString()
+    assert "file:string" in plan and "line:string" not in plan
+    assert load_merge.merge_load_days(spark, lines, f"{scratch}/late") == 1
+    assert load_merge.merge_load_days(spark, lines, f"{scratch}/late") == 0
+    load_merge.merge_load_days(spark, lines, f"{scratch}/all")
+    a, b = (load_merge.saved_totals(spark, f"{scratch}/{name}") for name in ("late", "all"))
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
 def test_deduplicated_table_is_stable(spark, sf, scratch):
     once = f"{scratch}/once"
     quality.write_deduplicated_sales(spark, sf, f"{once}/store_sales.parquet")

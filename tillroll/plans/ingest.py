@@ -9,6 +9,8 @@ first column that failed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,28 +86,38 @@ def ingest_store_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def append_sales_lines(spark: SparkSession, lines: DataFrame, table_path: str,
                        rejected_path: str) -> int:
-    """Append the good rows of not-yet-loaded files to a typed sales table.
-
-    Loading is file by file: a manifest of loaded file names beside the table
-    (`<table>_files`) makes a repeated load add nothing.  Rejected lines are
-    appended to `rejected_path`.  Returns the number of new files.
+    """Add the good rows of not-yet-loaded files to a typed sales table.
+
+    Each load writes a new folder `load=<id>` under `table_path`, and one with its
+    rejected lines under `rejected_path`.  The manifest beside the table
+    (`<table>_files`) names the files and the folder of every finished load and is
+    written last, in one file.  A load that stopped halfway leaves folders that
+    `loaded_rows` never reads, and can simply be run again.  Returns the number of
+    new files.
     """
     manifest = f"{table_path}_files"
     arrived = lines.select("file").distinct()
     if path_exists(spark, manifest):
-        arrived = arrived.join(spark.read.parquet(manifest), "file", "left_anti")
+        arrived = arrived.join(spark.read.parquet(manifest).select("file"), "file", "left_anti")
     new_files = arrived.checkpoint()
     count = new_files.count()
     if count == 0:
         return 0
     fresh = lines.join(new_files, "file", "left_semi")
     good, rejected = type_sales_lines(fresh)
-    write_parquet(good, table_path, mode="append")
-    write_parquet(rejected, rejected_path, mode="append")
-    write_parquet(new_files, manifest, mode="append")
+    load = uuid.uuid4().hex
+    write_parquet(good, f"{table_path}/load={load}")
+    write_parquet(rejected, f"{rejected_path}/load={load}")
+    write_parquet(new_files.withColumn("load", F.lit(load)).coalesce(1), manifest, mode="append")
     return count
 
 
+def loaded_rows(spark: SparkSession, table_path: str, rejected_path: str | None = None) -> DataFrame:
+    """The rows of all finished loads into `table_path`, or their rejected lines."""
+    loads = spark.read.parquet(f"{table_path}_files").select("load").distinct().collect()
+    return spark.read.parquet(*(f"{rejected_path or table_path}/load={r.load}" for r in loads))
+
+
 def write_store_table(spark: SparkSession, lines: DataFrame, table_path: str, rejected_path: str) -> None:
     """Write typed store rows and the rejected store lines as two new tables."""
     good, rejected = type_store_lines(lines)

@@ -4,17 +4,18 @@ The saved state lives under one folder:
 
     totals/version=<n>/span=<n>/        totals per (store_sk, date_sk) of one 30-day
                                         span, as rewritten by merge n
+    files/version=<n>/                  the delivered files merge n read, with their load day
     manifest/                           rows (load_day, span, version): the load days
                                         merge n added and the spans it rewrote
     rejected/version=<n>/               lines set aside by merge n
 
-A merge reads the load days not yet recorded and sums their lines per (store,
-date).  Only the sale spans those sums touch are rewritten: each such span's
+A merge reads the files not yet recorded, those that came late on a merged day
+included, and sums their lines per (store, date).  Only the sale spans those sums touch are rewritten: each such span's
 latest totals plus the new sums, with one grouped sum, as version n.  The
 current table is the latest version of every span.  The manifest append
 comes last and is a single write, so a merge stopped halfway leaves only an
 unreferenced folder and is simply redone.  Running a recorded load day again
-changes nothing.  A run costs in proportion to the spans it touches, not to
+changes nothing, and lines of recorded files are not parsed again.  A run costs in proportion to the spans it touches, not to
 the whole table.
 """
 
@@ -32,13 +33,13 @@ from tillroll.sources import tables
 
 def _parse(lines: DataFrame) -> DataFrame:
     staged = with_fields(lines, {"_d": schemas.SALE_DATE, "_s": schemas.STORE, "_m": schemas.NET_PAID},
-                         ["file", "pos", "loaded_at", "line"])
+                         ["file", "pos", "line"])
     texts = [F.col("_d"), F.col("_s"), F.col("_m")]
     date, store, paid = parse_integer(texts[0]), parse_integer(texts[1]), parse_money(texts[2])
     present = texts[0].isNotNull() & texts[1].isNotNull() & texts[2].isNotNull()
     reason = (F.when(~present, F.lit(None)).when(date.isNull(), F.lit("unparsable sale date"))
               .when(store.isNull(), F.lit("unparsable store_sk")).when(paid.isNull(), F.lit("unparsable net_paid")))
-    return staged.select("file", "pos", "line", load_day("loaded_at").alias("load_day"),
+    return staged.select("file", "pos", "line",
                         store.alias("store_sk"), date.alias("date_sk"), paid.alias("net_paid"),
                         reason.alias("reason"), (present & reason.isNull()).alias("counted"))
 
@@ -82,25 +83,33 @@ def saved_totals(spark: SparkSession, state_dir: str, spans: list[int] | None =
     return read.select("store_sk", "date_sk", "net_paid", "lines")
 
 
+def files_to_merge(spark: SparkSession, lines: DataFrame, state_dir: str, through=None) -> DataFrame:
+    """_day, _file: delivered files that no finished merge has read, up to load day `through`."""
+    arrived = (lines.select(load_day("loaded_at").alias("_day"), F.col("file").alias("_file"))
+               .where(F.col("_day").isNotNull()).distinct())
+    if through is not None:
+        arrived = arrived.where(F.col("_day") <= F.lit(through))
+    version = latest_version(spark, state_dir)
+    if version:
+        done = spark.read.parquet(f"{state_dir}/files").where(F.col("version") <= version)
+        arrived = arrived.join(done, arrived["_day"].eqNullSafe(done["load_day"])
+                               & arrived["_file"].eqNullSafe(done["file"]), "left_anti")
+    return arrived
+
+
 def merge_load_days(spark: SparkSession, lines: DataFrame, state_dir: str, through=None) -> int:
-    """Merge every unrecorded load day (up to `through`, a date, if given).
+    """Merge every unrecorded file (of load days up to `through`, a date, if given).
 
-    Returns the number of load days merged by this run.
+    Returns the number of load days that had such files.
     """
-    parsed = _parse(lines)
-    days = parsed.select("load_day").distinct()
-    if through is not None:
-        days = days.where(F.col("load_day") <= F.lit(through))
-    manifest = _manifest(spark, state_dir)
-    if manifest is not None:
-        done = manifest.where(F.col("load_day").isNotNull()).select("load_day")
-        days = days.join(done, "load_day", "left_anti")
-    days = days.checkpoint()
+    files = files_to_merge(spark, lines, state_dir, through).checkpoint()
+    days = files.select(F.col("_day").alias("load_day")).distinct()
     count = days.count()
     if count == 0:
         return 0
     version = latest_version(spark, state_dir) + 1
-    todo = parsed.join(days, "load_day", "left_semi")
+    todo = _parse(lines.join(files, load_day("loaded_at").eqNullSafe(F.col("_day"))
+                             & F.col("file").eqNullSafe(F.col("_file")), "left_semi"))
     delta = (todo.where("counted").groupBy("store_sk", "date_sk")
              .agg(F.sum("net_paid").alias("net_paid"), F.count(F.lit(1)).alias("lines"))).checkpoint()
     spans = [r.span for r in delta.select(_span_of("date_sk").alias("span")).distinct().collect()]
@@ -113,6 +122,8 @@ def merge_load_days(spark: SparkSession, lines: DataFrame, state_dir: str, throu
     merged.write.mode("overwrite").partitionBy("span").parquet(f"{state_dir}/totals/version={version}")
     (todo.where(F.col("reason").isNotNull()).select("file", "pos", "line", "reason")
      .write.mode("overwrite").parquet(f"{state_dir}/rejected/version={version}"))
+    (files.select(F.col("_day").alias("load_day"), F.col("_file").alias("file"))
+     .write.mode("overwrite").parquet(f"{state_dir}/files/version={version}"))
     recorded = days.select("load_day", F.lit(None).cast("bigint").alias("span"), F.lit(version).alias("version"))
     rewritten = spark.createDataFrame([(None, m, version) for m in spans], _MANIFEST_SCHEMA)
     recorded.unionByName(rewritten).coalesce(1).write.mode("append").parquet(f"{state_dir}/manifest")
