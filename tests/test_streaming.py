@@ -129,8 +129,23 @@ def test_watermark_closes_days_and_drops_late_lines(spark, scratch):
     later = [sales_line("2451620", "1", "1", "1", "20.00", "1.00")]
     late = [sales_line("2451601", "1", "1", "1", "30.00", "1.00")]  # behind the watermark by then
     out, ck = f"{scratch}/out", f"{scratch}/ck"
-    for name, lines, arrived in (("1.dat", early, BASE), ("2.dat", later, BASE + DAY), ("3.dat", late, BASE + 2 * DAY)):
-        deliver(landing, name, lines, arrived)
-        jobs.store_day_totals_stream(spark, landing, out, ck, lateness_days=7, files_per_batch=1).awaitTermination()
+    # Made-up typing errors: dates far ahead, which must not close any day.
+    ahead = [sales_line(date, "1", "1", "1", "5.00", "1.00") for date in ("2461600", "9223372036854775807")]
+    also_early = [sales_line("2451600", "1", "1", "1", "7.00", "1.00")]
+    for day, (name, lines) in enumerate((("0.dat", ahead), ("1.dat", early), ("1b.dat", also_early), ("2.dat", later), ("3.dat", late))):
+        deliver(landing, name, lines, BASE + day * DAY)
+        for query in jobs.store_day_totals_stream(spark, landing, out, ck, lateness_days=7, files_per_batch=1):
+            query.awaitTermination()
     got = [list(r) for r in spark.read.parquet(out).collect()]
-    assert got == [[1, 2451600, 10.0, 1]]
+    assert got == [[1, 2451600, 17.0, 2]]
+    assert [r.reason for r in spark.read.parquet(f"{out}_rejected").collect()] == ["sale date after arrival"] * 2
+
+
+def test_first_occurrence_is_forwarded_from_a_batch_with_copies(spark, scratch):
+    landing, shared = f"{scratch}/landing", [sales_line(*r) for r in SALES[:6]]
+    for day, name in enumerate(("z.dat", "y.dat", "x.dat")):
+        deliver(landing, name, shared, BASE + day * DAY)
+    for query in jobs.distinct_lines_stream(spark, landing, f"{scratch}/out", f"{scratch}/ck"):
+        query.awaitTermination()
+    forwarded = jobs.forwarded_lines(spark, f"{scratch}/out").collect()
+    assert sorted((r.line, r.file) for r in forwarded) == sorted((line, "z.dat") for line in set(shared))

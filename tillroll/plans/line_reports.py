@@ -57,17 +57,18 @@ ITEM_QUANTITY = LineMeasure(schemas.ITEM, schemas.QUANTITY, False, "item_sk", "q
 DAY_NET_PAID_INC_TAX = LineMeasure(None, schemas.NET_PAID_INC_TAX, True, "date_sk", "net_paid_inc_tax")
 
 
-def classify_sales_lines(lines: DataFrame, measure: LineMeasure, start: int, end: int) -> DataFrame:
+def classify_sales_lines(lines: DataFrame, measure: LineMeasure, start: int, end: int,
+                         keep: tuple[str, ...] = ("file", "pos", "line")) -> DataFrame:
     """Lines with their parsed key and measure, whether they count, and why not.
 
-    Columns: file, pos, line, key, value, counted (boolean), reason (null
+    Columns: those in `keep`, key, value, counted (boolean), reason (null
     unless rejected).  Lines lacking a required field are neither counted
     nor rejected.
     """
     indices = {"_d": schemas.SALE_DATE, "_v": measure.measure_field}
     if measure.key_field is not None:
         indices["_k"] = measure.key_field
-    texts = with_fields(lines, indices, ["file", "pos", "line"])
+    texts = with_fields(lines, indices, list(keep))
     date_text, value_text = F.col("_d"), F.col("_v")
     key_text_ = date_text if measure.key_field is None else F.col("_k")
     date = parse_integer(date_text)
@@ -80,7 +81,7 @@ def classify_sales_lines(lines: DataFrame, measure: LineMeasure, start: int, end
               .when(key.isNull(), F.lit(f"unparsable {measure.key}"))
               .when(in_range & value.isNull(), F.lit(f"unparsable {measure.value}")))
     counted = F.coalesce(present & in_range & key.isNotNull() & value.isNotNull(), F.lit(False))
-    return texts.select("file", "pos", "line", key.alias("key"), value.alias("value"),
+    return texts.select(*keep, key.alias("key"), value.alias("value"),
                         reason.alias("reason"), counted.alias("counted"))
 
 

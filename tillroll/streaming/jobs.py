@@ -195,32 +195,35 @@ def distinct_lines_stream(spark: SparkSession, landing_dir: str, out_dir: str, c
                           files_per_batch: int = 100, available_now: bool = True) -> list[StreamingQuery]:
     """Forward each distinct line once, on its first arrival; keep its first occurrence and copies.
 
-    Three queries share the source, all with Spark's own state store, so a
+    Two queries share the source, both with Spark's own state store, so a
     batch costs in proportion to its own lines:
 
     * per content, the earliest occurrence (loaded_at, file, split, offset)
       and the number of copies, changed rows written after each batch to
-      `<out_dir>/state/batch_id=<id>`;
-    * each content once, in the batch where it first arrives, to
-      `<out_dir>/forward/batch_id=<id>`;
+      `<out_dir>/state/batch_id=<id>`; contents that no earlier batch held also
+      go to `<out_dir>/forward/batch_id=<id>`;
     * the byte size of every input split, to `<out_dir>/splits/batch_id=<id>`,
       which turns (split, offset) into the line's position in its file.
     """
     lines = _with_split_offsets(arriving_lines(spark, landing_dir, files_per_batch))
     content = lines.where(~is_blank("line")).select(
         clean_line("line").alias("content"),
-        F.struct("loaded_at", "file", "_split", "_offset", "_path").alias("first"))
-    state = content.groupBy("content").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("copies"))
-    forward = content.dropDuplicates(["content"])
+        F.struct("loaded_at", "file", "_split", "_offset", "_path").alias("first"),
+        F.current_timestamp().alias("_batch"))  # one value per batch, kept when a batch is repeated
+    state = content.groupBy("content").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("copies"),
+                                           (F.min("_batch") == F.max("_batch")).alias("new"))
     splits = lines.groupBy("_path", "_split").agg(F.sum("_bytes").alias("_size"))
 
-    def writer(df, name, mode):
-        return df.writeStream.outputMode(mode).foreachBatch(
-            lambda batch, batch_id: _overwrite_batch(batch, f"{out_dir}/{name}", batch_id))
+    def write_state(batch: DataFrame, batch_id: int) -> None:
+        _overwrite_batch(batch, f"{out_dir}/state", batch_id)
+        written = batch.sparkSession.read.schema(batch.schema).parquet(f"{out_dir}/state/batch_id={batch_id}")
+        _overwrite_batch(written.where("new").select("content", "first"), f"{out_dir}/forward", batch_id)
 
-    return [_start(writer(state, "state", "update"), f"{checkpoint}/state", available_now),
-            _start(writer(forward, "forward", "append"), f"{checkpoint}/forward", available_now),
-            _start(writer(splits, "splits", "update"), f"{checkpoint}/splits", available_now)]
+    def write_splits(batch: DataFrame, batch_id: int) -> None:
+        _overwrite_batch(batch, f"{out_dir}/splits", batch_id)
+
+    return [_start(df.writeStream.outputMode("update").foreachBatch(write), f"{checkpoint}/{name}", available_now)
+            for name, df, write in (("state", state, write_state), ("splits", splits, write_splits))]
 
 
 def _split_starts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -278,24 +281,32 @@ def late_lines_so_far(spark: SparkSession, updates_path: str) -> DataFrame:
 
 def store_day_totals_stream(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str,
                             lateness_days: int = 7, files_per_batch: int = 100,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, rejected_path: str | None = None) -> list[StreamingQuery]:
     """Net paid per store and sale day, each day closed after a lateness allowance.
 
     The sale date is the event time.  The watermark trails the latest sale
     date seen by `lateness_days`; a (store, day) total is appended to the
     file sink once the watermark passes the day, and lines for a day already
     behind the watermark are dropped.  State holds only the open days.
+
+    A line dated after the day its file arrived would close days too early.  It is
+    set aside with the unparsable lines, in `rejected_path` (default: beside the totals).
     """
     lines = arriving_lines(spark, landing_dir, files_per_batch)
-    counted = classify_sales_lines(lines.withColumn("pos", F.lit(None).cast("bigint")),
-                                   STORE_NET_PAID, -(2 ** 62), 2 ** 62).where("counted")
-    dated = with_fields(counted, {"_d": schemas.SALE_DATE}, ["key", "value"]).withColumn(
+    classified = classify_sales_lines(lines, STORE_NET_PAID, -(2 ** 63), 2 ** 63 - 1, ("file", "line", "loaded_at"))
+    dated = with_fields(classified, {"_d": schemas.SALE_DATE}, [*classified.columns]).withColumn(
         "date_sk", parse_integer("_d"))
-    dated = dated.withColumn("sale_day", F.timestamp_seconds(
+    arrival = F.unix_date(load_day("loaded_at")) + F.lit(UNIX_EPOCH_DAY_KEY)
+    dated = dated.withColumn("reason", F.coalesce("reason", F.when(
+        F.col("counted") & (F.col("date_sk") > arrival), F.lit("sale date after arrival")).when(
+        F.col("counted") & (F.col("date_sk") < 0), F.lit("sale date before the calendar"))))
+    rejects = (dated.where(F.col("reason").isNotNull()).select("file", "line", "reason")
+               .writeStream.format("parquet").option("path", rejected_path or f"{out_path}_rejected"))
+    dated = dated.where(F.col("counted") & F.col("reason").isNull()).withColumn("sale_day", F.timestamp_seconds(
         (F.col("date_sk") - F.lit(UNIX_EPOCH_DAY_KEY)) * F.lit(86400)))
     totals = (dated.withWatermark("sale_day", f"{lateness_days} days")
               .groupBy(F.col("key").alias("store_sk"), "sale_day", "date_sk")
               .agg(F.sum("value").alias("net_paid"), F.count(F.lit(1)).alias("lines")))
     out = totals.select("store_sk", "date_sk", F.col("net_paid").cast("double"), "lines")
     writer = out.writeStream.outputMode("append").format("parquet").option("path", out_path)
-    return _start(writer, checkpoint, available_now)
+    return [_start(writer, checkpoint, available_now), _start(rejects, f"{checkpoint}_rejected", available_now)]
