@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept and returns them with the
-same columns; the last returns where every piece of every document lies among the packed
-sequences.  Between stages the table is written and read again, so a lost executor or a
+same columns; the last returns the token ids of every piece of every document and where
+the piece lies among the packed sequences.  Between stages the table is written and read again, so a lost executor or a
 stopped run costs one stage at most.
 """
 
@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the documents and their places in sequences of 4,096 tokens."""
+    """The documents' token ids in pieces, and the pieces' places in sequences of 4,096 tokens."""
     return packing.pack_texts(docs)
 
 

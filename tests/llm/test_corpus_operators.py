@@ -11,7 +11,6 @@ import math
 import os
 import random
 import re
-import zlib
 from collections import Counter
 
 import pytest
@@ -96,7 +95,7 @@ def test_repeated_passages_match_every_window(docs):
     assert repeated_passages.remove_repeats(docs).columns == docs.columns
 
 
-def test_token_counts_and_pieces_match_the_tokenizers(docs):
+def test_token_counts_and_pieces_match_the_tokenizers(spark, docs):
     folder = os.environ["TOKENIZER_DIR"]
     counter = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
     ids = lambda tokenizer, text: tokenizer.encode(text, add_special_tokens=False).ids
@@ -108,9 +107,9 @@ def test_token_counts_and_pieces_match_the_tokenizers(docs):
         all_ids = [*ids(words, t), 1]
         for i in range(0, len(all_ids), 4096):
             piece = all_ids[i:i + 4096]
-            expected[d, i // 4096, i, len(piece), zlib.crc32(b"".join(x.to_bytes(4, "little") for x in piece))] += 1
-    packed = packing.pack_texts(docs).collect()
-    assert multiset(r[:5] for r in packed) == expected
+            expected[d, i // 4096, i, len(piece), b"".join(x.to_bytes(4, "little") for x in piece)] += 1
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert multiset((*r[:4], bytes(r.ids)) for r in packed) == expected
     end = Counter()
     for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == end[r.sequence_id] and r.offset + r.length <= 4096

@@ -161,12 +161,12 @@ def pack(pieces: DataFrame, size: int = 4096, open_sequences: int = 1024, per_ta
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each piece of each document lies among the packed sequences."""
-    return pack_texts(read_table(spark, tables_dir, "documents"))
+    """Where each piece of each document lies, with a CRC-32 of its ids in their place."""
+    pieces = cut_documents(read_table(spark, tables_dir, "documents"))
+    return pack(saved(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
-    """The packed pieces of `docs`, with a CRC-32 of each piece's ids in their place."""
-    pieces = cut_documents(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(saved(pieces, "pieces")).select("doc_id", "piece", "start", "length", "ids_crc32",
-                                                "sequence_id", "offset")
+    """The packed pieces of `docs`, each with its token ids."""
+    return pack(saved(cut_documents(docs), "pieces"))
