@@ -66,6 +66,18 @@ def test_quality_counts_match_a_plain_count(docs):
     assert not judged.where("base_failed and kept").count()
 
 
+def test_junk_does_not_lift_the_fence_of_its_group(spark):
+    # made-up shares of symbols, in thousandths: plain texts, a source of tables, and junk
+    groups = {"plain": [0] * 300, "tables": [90 + i % 20 for i in range(40)], "spoiled": [0] * 24 + [300] * 16, "tiny": [0, 300, 350]}
+    rows = [(source, n) for source, shares in groups.items() for n in shares]
+    counts = dict(n_words=200, word_chars=1000, n_dup_lines=0, n_repeat_words=0, n_lines=10, n_capitals=10, n_marks=0)
+    measured = spark.createDataFrame(rows, "source string, n long").select(
+        F.lit("en").alias("lang"), "source", "n",
+        F.struct(F.col("n").alias("n_symbols"), *(F.lit(v).cast("long").alias(k) for k, v in counts.items())).alias("measures"))
+    judged = quality_rules.judge(measured).select("source", "n", "kept").collect()
+    assert multiset(judged) == multiset((source, n, n < 300) for source, n in rows)
+
+
 def test_shingle_links_match_all_pairs(docs):
     def shingles(text):
         found = WORD.findall("".join(c.lower() if c.isascii() else c for c in text))

@@ -3,8 +3,10 @@
 A fixed cutoff that suits one source empties another.  Here every (language,
 source) group gets its own upper fences, read from KLL quantile sketches of the
 group's documents: sketches are partial before the shuffle and merge, so a source
-that holds a third of the corpus costs no more per task than a small one.  The
-fences, one row per group, are then joined to the documents.
+that holds a third of the corpus costs no more per task than a small one.  They also
+merge into sketches of each language and of the corpus, which hold a group's fences
+down where much of the group is junk.  The fences, one row per group, are then joined
+to the documents.
 
 Everything is built-in column functions; no Python runs on the executors.
 """
@@ -27,6 +29,9 @@ SYMBOLS = "[#*$%&|<>]"
 MEASURES = {"symbol_share": 0.05, "repeat_share": 0.3, "dup_line_share": 0.5, "capital_share": 0.15,
             "mark_share": 0.15}
 
+#: Groups with fewer documents say too little about themselves and take the wider fences.
+FEW_DOCUMENTS = 20
+
 #: Bits for a window's position beside its hash in one sortable 64-bit number.
 POSITION_BITS = 28
 
@@ -99,15 +104,45 @@ def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumn("measures", F.explode(split))
 
 
+def _fences(sketches: DataFrame, keys: list[str], spread: float) -> DataFrame:
+    """The upper fences of each group, as `keys` and a struct `_fences`.
+
+    `sketches` holds `keys`, widest first, `_documents` and a sketch per measure.  A
+    group's fence is its upper quartile plus `spread` times the distance between its
+    quartiles, at least the distance in `MEASURES`.  It is at most the fence of the next
+    wider group, moved up by as much as the group's lower quartile lies above the wider
+    one: junk in up to three quarters of a group cannot lift it, while a group whose
+    texts all measure more keeps its own level.
+    """
+    found = None
+    for level in range(1, len(keys) + 1):
+        named = keys[:level]
+        quartile = lambda name, rank: F.kll_sketch_get_quantile_double(F.kll_merge_agg_double(name), F.lit(rank))
+        own = sketches.groupBy(*named).agg(F.sum("_documents").alias("_documents"), *(
+            F.struct(quartile(m, 0.25).alias("lower"), quartile(m, 0.75).alias("upper")).alias(m) for m in MEASURES))
+        fence = {m: F.col(m)["upper"] + F.greatest(F.lit(least), spread * (F.col(m)["upper"] - F.col(m)["lower"]))
+                 for m, least in MEASURES.items()}
+        if found is not None:
+            wider = found.select(*(F.col(k).alias(f"_wider{k}") for k in named[:-1]), F.col("_fences").alias("_above"),
+                                 F.col("_lower").alias("_lower_above"))
+            own = own.join(wider, [F.col(k).eqNullSafe(F.col(f"_wider{k}")) for k in named[:-1]])
+            for m in MEASURES:
+                above, lift = F.col("_above")[m], F.col(m)["lower"] - F.col("_lower_above")[m]
+                fence[m] = F.when(F.col("_documents") < FEW_DOCUMENTS, above).otherwise(
+                    F.least(fence[m], above + F.greatest(F.lit(0.0), lift)))
+        found = own.select(*named, F.struct(*(x.alias(m) for m, x in fence.items())).alias("_fences"),
+                           F.struct(*(F.col(m)["lower"].alias(m) for m in MEASURES)).alias("_lower"))
+    return found.drop("_lower")
+
+
 def judge(measured: DataFrame, groups: tuple[str, ...] = ("lang", "source"),
           spread: float = 3.0, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
     """`measured`, a table with the column `measures`, with `base_failed` and `kept`.
 
     `base_failed` is the fixed floor: fewer than `min_words` words, or more than
     `max_repeat_percent` of them in repeated windows.  Documents above the floor are
-    held against their group's fences: the upper quartile plus `spread` times the
-    distance between the quartiles, at least the distance in `MEASURES`.  Null groups
-    are groups of their own.  Every row returns once, repeated rows included; columns
+    held against their group's fences (see `_fences`); each column of `groups` divides
+    the groups of those before it.  Null groups are groups of their own.  Every row returns once, repeated rows included; columns
     named `base_failed` or `kept` are replaced.
 
     The table is read twice, so save it first if its measures are costly.
@@ -120,16 +155,12 @@ def judge(measured: DataFrame, groups: tuple[str, ...] = ("lang", "source"),
               "mark_share": share("n_marks", "word_chars")}
     failed = (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeat_percent * m["n_words"])
 
-    sketches = (measured.where(~failed).groupBy(*groups)
-                .agg(*(F.kll_sketch_agg_double(value).alias(name) for name, value in shares.items())))
-    quartile = lambda name, rank: F.kll_sketch_get_quantile_double(F.col(name), F.lit(rank))
-
-    def fence(name: str, least: float) -> Column:
-        upper, lower = quartile(name, 0.75), quartile(name, 0.25)
-        return (upper + F.greatest(F.lit(least), spread * (upper - lower))).alias(name)
-
-    fences = sketches.select(*(F.col(g).alias(f"_group_{i}") for i, g in enumerate(groups)),
-                             F.struct(*(fence(*x) for x in MEASURES.items())).alias("_fences"))
+    keys = ["_corpus", *(f"_group_{i}" for i in range(len(groups)))]
+    sketches = (measured.where(~failed)
+                .groupBy(F.lit(0).alias("_corpus"), *(F.col(g).alias(k) for g, k in zip(groups, keys[1:])))
+                .agg(F.count("*").alias("_documents"),
+                     *(F.kll_sketch_agg_double(value).alias(name) for name, value in shares.items())))
+    fences = _fences(saved(sketches, "measure-sketches"), keys, spread)
     kept = ~F.col("base_failed")
     for name, value in shares.items():
         kept = kept & F.coalesce(value <= F.col("_fences")[name], F.lit(True))
