@@ -13,13 +13,15 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tillroll.llm import (packing, quality_classifier, quality_rules, repeated_passages, shingle_join, source_mix,
-                          token_counts, vector_links, warc, word_model)
+                          text_blocks, token_counts, vector_links, warc, word_model)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, measures string, name string"
@@ -174,6 +176,20 @@ def test_models_beat_simple_rules_on_held_out_texts(spark, data_root):
     assert score > base
 
 
+def test_a_rare_kind_of_text_gets_a_class_of_its_own(spark):
+    # made-up texts of two vocabularies; the rare one is 8 texts of 6,008, and stands after a long common beginning
+    common = lambda i, n: " ".join(f"c{(i * 7 + j * j) % 50}" for j in range(n))
+    rare = lambda i: " ".join(f"r{(i + j) % 40}" for j in range(3000))
+    texts = [(i, common(i, 60)) for i in range(6000)] + [(6000 + i, f"{common(i, 1000)} {rare(i)}") for i in range(8)]
+    classes = word_model.find_classes(spark.createDataFrame(texts, "doc_id long, text string"))
+    data, offsets = text_blocks.text_bytes(pa.array([common(1, 60), rare(1)]))
+    *_, names, rows = word_model._named_words(data, offsets)
+    slots = word_model._class_slots(names)
+    of_common, of_rare = np.stack([text_blocks.row_sums(of_class[slots], rows) for of_class in classes.T]).argmax(0)
+    assert of_common != of_rare
+    assert np.exp(classes[slots[rows[1]:], of_rare]).mean() > 0.01
+
+
 def test_word_model_counts_match_a_plain_count(docs):
     lower = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
     rows = [(i, [*WORD.findall(t.translate(lower)), "\n"]) for i, t in texts(docs)]
