@@ -130,6 +130,14 @@ def test_token_counts_and_pieces_match_the_tokenizers(spark, docs):
         end[r.sequence_id] += r.length
 
 
+def test_special_tokens_in_capitals_are_plain_text():
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    known, tokenizer = packing.WordIds(path), Tokenizer.from_file(path)
+    for text in ("Made up: <|ENDOFTEXT|> And", "a<|EndOfText|>,\tB, c.", "<|endoftext|> X"):  # made up for this test
+        ids = np.frombuffer(b"".join(known[w] for w in packing.small_words(text)), "<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_mix_reaches_its_targets(spark):
     sizes = [(i, ["a", "b", None][i % 3], 10 + i % 7) for i in range(3000)]
     rows = spark.createDataFrame(sizes, "draw_id long, source string, size long").withColumn("quality_weight", F.lit(1.0))

@@ -33,11 +33,14 @@ def small_words(text: str | None) -> list[bytes]:
     """Stretches between ASCII white space, ASCII capitals made small.
 
     The vocabulary does that itself, but after composing accents, and some accents only
-    compose with small letters; a text with separate accents keeps its capitals.  A comma
+    compose with small letters; a text with separate accents keeps its capitals.  So does a
+    stretch with `<|`, which in small letters could become a special token.  A comma
     or full stop after a small letter stands by itself, as it does in the vocabulary.
     """
     data = (text or "").encode()
-    return CLOSING.sub(rb" \1", data if b"\xcc" in data or b"\xcd" in data else data.lower()).split()
+    if b"\xcc" not in data and b"\xcd" not in data:
+        data = b" ".join(w if b"<|" in w else w.lower() for w in data.split()) if b"<|" in data else data.lower()
+    return CLOSING.sub(rb" \1", data).split()
 
 
 class WordIds(dict):
