@@ -81,11 +81,15 @@ def stretch_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return scramble((sums[ends] - sums[starts]) * _power_table("down", _INVERSE, len(sums))[starts])
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and how many words lie before each row (and after the last)."""
+def words(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE
+          ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and how many words lie before each row (and after the last).
+
+    Words are runs of bytes that are not in the table `space`.
+    """
     inside = np.empty(len(data) + 2, bool)
     inside[0] = inside[-1] = False
-    np.logical_not(SPACE[data], out=inside[1:-1])
+    np.logical_not(space[data], out=inside[1:-1])
     begins, finishes = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     edges = offsets[:-1][offsets[:-1] < offsets[1:]]  # rows with text touch without a space between
     begins[edges] = inside[1:-1][edges]
