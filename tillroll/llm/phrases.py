@@ -33,8 +33,8 @@ MOST_WORDS, LEAST_COUNT, PER_LANGUAGE = 5, 100, 2000
 #: Bounds of the waves, as multiples of chance.
 LIFTS = (4096, 64, 1)
 ROW_WORDS = 1 << 17
-#: Names that a task counts at once.
-COUNTED = 1 << 21
+#: Names that a task counts at once, and phrases that it hands over at once.
+COUNTED, SENT = 1 << 20, 1 << 16
 
 BREAK, GAP = np.zeros(256, bool), np.zeros(256, bool)
 BREAK[[*b".,;:!?", 10, 11, 12, 13]] = True
@@ -128,10 +128,10 @@ def _counted(texts: DataFrame, columns: str, find: Callable) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[np.ndarray]] = {}
 
-        def ready(lang: str) -> pa.RecordBatch:
-            made = find(waiting.pop(lang))
-            size = len(next(iter(made.values())))
-            return pa.RecordBatch.from_pydict({"lang": pa.array([lang] * size, pa.string())} | made)
+        def ready(lang: str) -> Iterator[pa.RecordBatch]:
+            for made in find(waiting.pop(lang)):
+                size = len(next(iter(made.values())))
+                yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * size, pa.string())} | made)
 
         for batch in batches:
             for lang, starts, names in zip(*(batch.column(c) for c in ("lang", "starts", "names"))):
@@ -140,9 +140,9 @@ def _counted(texts: DataFrame, columns: str, find: Callable) -> DataFrame:
                 held = waiting.setdefault(lang, [])
                 held.append((np.concatenate([text, ends]), starts.as_py()))
                 if sum(x[1] for x in held) >= COUNTED:
-                    yield ready(lang)
+                    yield from ready(lang)
         for lang in list(waiting):
-            yield ready(lang)
+            yield from ready(lang)
     return texts.select("lang", "starts", "names").mapInArrow(run, columns)
 
 
@@ -152,10 +152,10 @@ def _joined(texts: list[tuple[np.ndarray, int]]) -> tuple[np.ndarray, np.ndarray
     return np.concatenate([x for x, _ in texts]), own
 
 
-def _count_words(texts: list) -> dict[str, pa.Array]:
+def _count_words(texts: list) -> Iterator[dict[str, pa.Array]]:
     names, own = _joined(texts)
     found, counts = np.unique(names[own & (names > 0)], return_counts=True)
-    return {"name": pa.array(found.view(np.int64)), "count": pa.array(counts)}
+    yield {"name": pa.array(found.view(np.int64)), "count": pa.array(counts)}
 
 
 def _isin(names: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -174,36 +174,34 @@ def count_phrases(texts: DataFrame, frequent: Callable, common: np.ndarray) -> D
 
     Left out are words that are not `frequent`, and phrases with `common` words at both ends.
     """
-    def pairs(rows: list) -> dict[str, pa.Array]:
+    def pairs(rows: list) -> Iterator[dict[str, pa.Array]]:
         names, own = _joined(rows)
         usable, often = frequent(names) & (names > 0), _isin(names, common)
         good = own[:-1] & usable[:-1] & usable[1:] & ~(often[:-1] & often[1:])
         found, counts = np.unique(_pairs(names)[good], return_counts=True)
-        return {"pair": pa.array(found.view(np.int64)), "count": pa.array(counts)}
+        yield {"pair": pa.array(found.view(np.int64)), "count": pa.array(counts)}
 
     together = saved(_counted(texts, "lang string, pair bigint, count bigint", pairs)
                      .groupBy("pair").agg(F.sum("count").alias("count")).where(F.col("count") >= LEAST_COUNT), "pairs")
     joined = marks(together, "pair")
 
-    def phrases(rows: list) -> dict[str, pa.Array]:
+    def phrases(rows: list) -> Iterator[dict[str, pa.Array]]:
         names, own = _joined(rows)
         often, pair = _isin(names, common), _pairs(names)
-        grown = (frequent(names) & (names > 0))
-        linked = grown[:-1] & grown[1:] & (joined(pair) | often[:-1] & often[1:])
-        words_of, sizes, totals = [], [], []
+        usable = frequent(names) & (names > 0)
+        linked = usable[:-1] & usable[1:] & (joined(pair) | often[:-1] & often[1:])
         alive, whole = np.flatnonzero(linked & own[:-1]), names
         for size in range(2, MOST_WORDS + 1):
             whole = scramble(whole[:-1] * np.uint64(3) + names[size - 1:])
             some = alive[~(often[alive] & often[alive + size - 1])]
             _, first, counts = np.unique(whole[some], return_index=True, return_counts=True)
-            words_of.append(names[some[first][:, None] + np.arange(size)].ravel())
-            sizes.append(np.full(len(first), size))
-            totals.append(counts)
+            for at in range(0, len(first), SENT):
+                starts = some[first[at:at + SENT]]
+                of_phrase = names[starts[:, None] + np.arange(size)].ravel().view(np.int64)
+                ends = pa.array(np.arange(len(starts) + 1) * size, pa.int32())
+                yield {"words": pa.ListArray.from_arrays(ends, of_phrase),
+                       "count": pa.array(counts[at:at + SENT])}
             alive = alive[linked[np.minimum(alive + size - 1, len(linked) - 1)]]
-        ends = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
-        grown_words = pa.array(np.concatenate(words_of).view(np.int64))
-        return {"words": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), grown_words),
-                "count": pa.array(np.concatenate(totals).astype(np.int64))}
 
     return saved(_counted(texts, "lang string, words array<bigint>, count bigint", phrases)
                  .groupBy("lang", "words").agg(F.sum("count").alias("count")).where(F.col("count") >= LEAST_COUNT), "phrases")
@@ -219,14 +217,15 @@ def score_phrases(phrases: DataFrame, single: DataFrame, sizes: DataFrame) -> Da
     size = F.size("words")
     cuts = phrases.select("lang", "words", F.col("count").alias("a"),
                           F.explode(F.sequence(F.lit(1), size - 1)).alias("cut"))
-    left, right = (known.select(F.col("words").alias(x), F.col("count").alias(y)) for x, y in (("first", "l"), ("rest", "r")))
+    left = known.select(F.col("words").alias("first"), F.col("count").alias("l"))
+    right = known.select(F.col("words").alias("rest"), F.col("count").alias("r"))
     score = F.expr("cast(1000 * cast(a as decimal(18,0)) * cast(n as decimal(16,0)) as decimal(38,0))"
                    " div (cast(l as decimal(19,0)) * cast(r as decimal(19,0)))")
     scored = (cuts.withColumn("first", F.slice("words", F.lit(1), F.col("cut")))
               .withColumn("rest", F.slice("words", F.col("cut") + 1, size - F.col("cut")))
               .join(left, "first").join(right, "rest").join(F.broadcast(sizes), "lang")
-              .groupBy("lang", "words", "a", "n").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("worst"),
-                                                      F.count("*").alias("cuts"))
+              .groupBy("lang", "words", "a", "n")
+              .agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("worst"), F.count("*").alias("cuts"))
               .where(F.col("cuts") == size - 1).select("lang", "words", "a", "n", "worst.*"))
     shorter = phrases.where(size > 2).select(
         F.explode(F.array(F.slice("words", F.lit(1), size - 1),
