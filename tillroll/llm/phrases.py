@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.marks import marks
-from tillroll.llm.text_blocks import BLOCK_BYTES, LOWER, byte_sums, cut, scramble, stretch_hashes, text_bytes, words
+from tillroll.llm.marks import Marks, marks
+from tillroll.llm.text_blocks import LOWER, byte_sums, cut, scramble, stretch_hashes, text_bytes, words
 from tillroll.session import saved
 from tillroll.sources.tables import read_table
 
@@ -33,6 +33,7 @@ MOST_WORDS, LEAST_COUNT, PER_LANGUAGE = 5, 100, 2000
 #: Bounds of the waves, as multiples of chance.
 LIFTS = (4096, 64, 1)
 ROW_WORDS = 1 << 17
+TEXT_BYTES = 1 << 19  # of text that is split into words at once
 #: Names that a task counts at once, and phrases that it hands over at once.
 COUNTED, SENT = 1 << 20, 1 << 16
 
@@ -43,10 +44,10 @@ GAP |= BREAK
 
 
 def _stretches(data: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Bounds of stretches of a few megabytes that end beside a gap, so that no word is cut."""
+    """Bounds of stretches of TEXT_BYTES that end beside a gap, so that no word is cut."""
     start = 0
     while start < len(data):
-        end, look = start + BLOCK_BYTES, BLOCK_BYTES
+        end, look = start + TEXT_BYTES, TEXT_BYTES
         while end < len(data):
             gaps = np.flatnonzero(GAP[data[end - look:end]])
             if len(gaps):
@@ -82,45 +83,47 @@ def _named_words(batch: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def name_words(docs: DataFrame) -> DataFrame:
-    """`docs` (lang, text) as rows of word names, and rows that say which word a name stands for.
+    """`docs` (lang, text) as rows of word names: lang, starts, names.
 
     `names` holds 8 bytes a word, with 0 wherever a piece of text begins; the first
-    `starts` of them belong to this row, the rest begin the next.  Each task writes a
-    word of a language once, with its `name`.
+    `starts` of them belong to this row, the rest begin the next.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, np.ndarray] = {}
-        known = np.zeros(0, np.uint64)
 
-        def rows(lang: str, texts: list[np.ndarray], starts: list[int]) -> pa.RecordBatch:
-            size, none = len(texts), [None] * len(texts)
-            return pa.RecordBatch.from_pydict({
-                "lang": pa.array([lang] * size, pa.string()), "starts": pa.array(starts, pa.int32()),
-                "names": pa.array([x.tobytes() for x in texts], pa.binary()),
-                "name": pa.array(none, pa.int64()), "word": pa.array(none, pa.string())})
+        def row(lang: str, text: np.ndarray, starts: int) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"lang": pa.array([lang], pa.string()), "starts": pa.array([starts], pa.int32()),
+                                               "names": pa.array([text.tobytes()], pa.binary())})
 
         for batch in batches:
-            for lang, marked, names, part, starts, ends in _named_words(batch):
-                found, at = np.unique(names, return_index=True)
-                fresh = ~np.isin(found, known, assume_unique=True)
-                if fresh.any():
-                    at = at[fresh]
-                    known = np.concatenate([known, found[fresh]])
-                    none = [None] * len(at)
-                    yield pa.RecordBatch.from_pydict({
-                        "lang": pa.array([lang] * len(at), pa.string()), "starts": pa.array(none, pa.int32()),
-                        "names": pa.array(none, pa.binary()), "name": pa.array(found[fresh].view(np.int64)),
-                        "word": cut(part, starts[at], ends[at]).cast(pa.string())})
+            for lang, marked, *_ in _named_words(batch):
                 text = np.concatenate([waiting.get(lang, marked[:0]), marked])
                 while len(text) >= ROW_WORDS + MOST_WORDS:
-                    yield rows(lang, [text[:ROW_WORDS + MOST_WORDS - 1]], [ROW_WORDS])
+                    yield row(lang, text[:ROW_WORDS + MOST_WORDS - 1], ROW_WORDS)
                     text = text[ROW_WORDS:]
                 waiting[lang] = text
         for lang, text in waiting.items():
-            yield rows(lang, [text], [len(text)])
+            yield row(lang, text, len(text))
+    return _texts(docs).mapInArrow(run, "lang string, starts int, names binary")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+
 
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(run, "lang string, starts int, names binary, name bigint, word string")
+def spell_words(docs: DataFrame, wanted: Marks) -> DataFrame:
+    """Which word each wanted name stands for: name, word.  Some others come along."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.zeros(0, np.uint64)
+        for batch in batches:
+            for _, _, names, part, starts, ends in _named_words(batch):
+                at = np.flatnonzero(wanted(names))
+                found, first = np.unique(names[at], return_index=True)
+                fresh = ~np.isin(found, known, assume_unique=True)
+                at, known = at[first[fresh]], np.concatenate([known, found[fresh]])
+                yield pa.RecordBatch.from_pydict({"name": pa.array(found[fresh].view(np.int64)),
+                                                  "word": cut(part, starts[at], ends[at]).cast(pa.string())})
+    return _texts(docs).mapInArrow(run, "name bigint, word string").distinct()
 
 
 def _counted(texts: DataFrame, columns: str, find: Callable) -> DataFrame:
@@ -243,8 +246,7 @@ def mine_phrases(docs: DataFrame, most: int = PER_LANGUAGE) -> DataFrame:
     scores go by count, then by phrase.  A missing language is 'und'; null and empty
     texts hold no words; repeated rows count each time.  No texts give no rows.
     """
-    everything = saved(name_words(docs), "word-names")
-    texts, spelled = everything.where("names is not null"), everything.where("name is not null").select("name", "word")
+    texts = saved(name_words(docs), "word-names")
     counts = saved(_counted(texts, "lang string, name bigint, count bigint", _count_words)
                    .groupBy("lang", "name").agg(F.sum("count").alias("count")), "word-counts")
     sizes = saved(counts.groupBy("lang").agg(F.sum("count").alias("n")), "language-sizes")
@@ -273,18 +275,18 @@ def mine_phrases(docs: DataFrame, most: int = PER_LANGUAGE) -> DataFrame:
     found = best[0]
     for more in best[1:]:
         found = found.unionByName(more)
-    return _ranked(found, spelled, most)
+    return _ranked(found, docs, most)
 
 
-def _ranked(found: DataFrame, spelled: DataFrame, most: int) -> DataFrame:
+def _ranked(found: DataFrame, docs: DataFrame, most: int) -> DataFrame:
     """The first `most` phrases of each language, spelled out."""
     place = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
-    near = found.withColumn("place", F.rank().over(place)).where(F.col("place") <= most)
+    near = saved(found.withColumn("place", F.rank().over(place)).where(F.col("place") <= most), "best-phrases")
     one = near.select("*", F.posexplode("words").alias("at", "name"))
-    wanted = spelled.join(one.select("name").distinct(), "name", "left_semi").distinct()
+    spelled = spell_words(docs, marks(one.select("name").distinct(), "name"))
     values = ["lang", "words", "a", "n", "score", "cut", "l", "r"]
     text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "word"))), lambda x: x["word"]), " ")
-    phrases = one.join(wanted, "name").groupBy(*values).agg(text.alias("phrase"))
+    phrases = one.join(spelled, "name").groupBy(*values).agg(text.alias("phrase"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (phrases.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score", "cut"))
