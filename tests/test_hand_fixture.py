@@ -279,3 +279,11 @@ def test_ranks_within_a_group_span_partitions(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     for g, k, v in rows:
         assert got[(g, k)] == 1 + sum(1 for g2, _, v2 in rows if g2 == g and v2 > v)
+
+
+def test_quantities_must_fit_32_bits(spark):
+    fits, wide = ("2451400", "7", "1", "2147483647", "1", "1"), ("2451400", "7", "1", "3000000000", "1", "1")
+    lines = lines_df(spark, [sales_line(*fits), sales_line(*fits), sales_line(*wide)])
+    assert [tuple(r) for r in L.rank_line_totals(lines, L.ITEM_QUANTITY, 5, START, END).collect()] == [(7, 2 * (2**31 - 1))]
+    rejected = L.rejected_sales_lines(lines, L.ITEM_QUANTITY, START, END).collect()
+    assert [(r.line, r.reason) for r in rejected] == [(sales_line(*wide), "unparsable quantity")]

@@ -4,8 +4,11 @@ rankings take k rows per task, and nothing but the sketch runs in Python."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tillroll.operators import numbering
 from tillroll.plans import line_reports, quality, store_metrics, time_series, typed_reports
+from tillroll.session import saved
 
 
 def plan(df) -> str:
@@ -58,9 +61,21 @@ def test_grand_total_is_a_subquery_not_a_join(spark, sf):
     assert "Subquery" in text
 
 
+def test_one_group_is_ranked_in_many_slices(spark, monkeypatch):
+    slices = []
+    monkeypatch.setattr(numbering, "saved", lambda df, name: slices.append(saved(df, name)) or slices[-1])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = spark.range(400).select(F.lit("one").alias("state"), (F.col("id") % 100).alias("total"))
+        ranked = {(r.total, r["rank"]) for r in numbering.rank_within(rows, "state", "total").collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert ranked == {(t, 4 * (99 - t) + 1) for t in range(100)}
+    assert slices[0].select("_part").distinct().count() > 1
+
+
 def test_state_ranking_windows_are_per_partition_slice(spark, sf):
     df = store_metrics.rank_stores_within_state(spark, sf)
     text = df._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning(state" in text
     windows = [line for line in text.splitlines() if "Window [rank(" in line]
     assert windows and all("_part" in line for line in windows)

@@ -65,10 +65,14 @@ def type_sales_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def type_store_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good rows, rejected lines) of raw store lines: 29 store columns plus pos."""
-    typed = type_lines(lines, schemas.STORE_COLUMNS, ["pos"])
-    good = typed.where(F.col("reason").isNull()).select(*schemas.STORE_NAMES, "pos")
-    rejected = typed.where(F.col("reason").isNotNull()).select("pos", "line", "reason")
+    """(good rows, rejected lines) of raw store lines.
+
+    Good rows carry the 29 store columns plus file and pos, rejected lines file, pos,
+    line and reason.
+    """
+    typed = type_lines(lines, schemas.STORE_COLUMNS, ["file", "pos"])
+    good = typed.where(F.col("reason").isNull()).select(*schemas.STORE_NAMES, "file", "pos")
+    rejected = typed.where(F.col("reason").isNotNull()).select("file", "pos", "line", "reason")
     return good, rejected
 
 

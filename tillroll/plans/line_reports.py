@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.constants import DEFAULT_END, DEFAULT_K, DEFAULT_START
@@ -47,7 +48,7 @@ class LineMeasure:
 
     key_field: int | None  # None: the sale date itself is the key
     measure_field: int
-    money: bool  # money is an exact decimal, otherwise a 64-bit integer
+    money: bool  # money is an exact decimal, otherwise an integer of 32 bits
     key: str
     value: str
 
@@ -73,7 +74,7 @@ def classify_sales_lines(lines: DataFrame, measure: LineMeasure, start: int, end
     key_text_ = date_text if measure.key_field is None else F.col("_k")
     date = parse_integer(date_text)
     key = date if measure.key_field is None else parse_integer(key_text_)
-    value = parse_money(value_text) if measure.money else parse_integer(value_text)
+    value = parse_money(value_text) if measure.money else parse_integer(value_text, T.IntegerType()).cast("bigint")
     present = date_text.isNotNull() & key_text_.isNotNull() & value_text.isNotNull()
     in_range = date.between(F.lit(start), F.lit(end))
     reason = (F.when(~present, F.lit(None))
@@ -194,12 +195,6 @@ def daily_totals_by_period(lines: DataFrame, start: int, end: int) -> DataFrame:
     return with_period(days, "date_sk")
 
 
-def daily_totals_split_by_period(spark: SparkSession, tables_dir: str, start: int = DEFAULT_START,
-                                 end: int = DEFAULT_END) -> DataFrame:
-    """Daily totals of net paid including tax from raw lines, labelled by period."""
-    return daily_totals_by_period(tables.store_sales_text(spark, tables_dir), start, end)
-
-
 # -- jobs over text files --------------------------------------------------------
 
 def _refuse_existing(spark: SparkSession, out_dir: str) -> None:

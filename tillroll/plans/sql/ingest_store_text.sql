@@ -1,6 +1,6 @@
 -- Good raw store lines typed into the 29 store columns.
-WITH l AS (SELECT pos, string_split(regexp_replace(line, '\r$', ''), '|') AS f FROM store_text WHERE trim(regexp_replace(line, '\r$', '')) <> ''),
-t AS (SELECT pos, f,
+WITH l AS (SELECT file, pos, string_split(regexp_replace(line, '\r$', ''), '|') AS f FROM store_text WHERE trim(regexp_replace(line, '\r$', '')) <> ''),
+t AS (SELECT file, pos, f,
        CASE WHEN regexp_full_match(nullif(f[1], ''), '[ \t]*[+-]?[0-9]+[ \t]*') THEN TRY_CAST(trim(nullif(f[1], ''), ' ' || chr(9)) AS BIGINT) END AS s_store_sk,
        nullif(f[2], '') AS s_store_id,
        CASE WHEN regexp_full_match(nullif(f[3], ''), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(nullif(f[3], '') AS DATE) END AS s_rec_start_date,
@@ -31,7 +31,7 @@ t AS (SELECT pos, f,
        CASE WHEN regexp_full_match(nullif(f[28], ''), '[ \t]*[+-]?[0-9]+(\.[0-9]{0,2})?[ \t]*') THEN TRY_CAST(trim(nullif(f[28], ''), ' ' || chr(9)) AS DECIMAL(5,2)) END AS s_gmt_offset,
        CASE WHEN regexp_full_match(nullif(f[29], ''), '[ \t]*[+-]?[0-9]+(\.[0-9]{0,2})?[ \t]*') THEN TRY_CAST(trim(nullif(f[29], ''), ' ' || chr(9)) AS DECIMAL(5,2)) END AS s_tax_precentage
 FROM l)
-SELECT s_store_sk, s_store_id, s_rec_start_date, s_rec_end_date, s_closed_date_sk, s_store_name, s_number_employees, s_floor_space, s_hours, s_manager, s_market_id, s_geography_class, s_market_desc, s_market_manager, s_division_id, s_division_name, s_company_id, s_company_name, s_street_number, s_street_name, s_street_type, s_suite_number, s_city, s_county, s_state, s_zip, s_country, s_gmt_offset, s_tax_precentage, pos FROM t
+SELECT s_store_sk, s_store_id, s_rec_start_date, s_rec_end_date, s_closed_date_sk, s_store_name, s_number_employees, s_floor_space, s_hours, s_manager, s_market_id, s_geography_class, s_market_desc, s_market_manager, s_division_id, s_division_name, s_company_id, s_company_name, s_street_number, s_street_name, s_street_type, s_suite_number, s_city, s_county, s_state, s_zip, s_country, s_gmt_offset, s_tax_precentage, file, pos FROM t
 WHERE len(f) >= 29
   AND (nullif(f[1], '') IS NULL OR s_store_sk IS NOT NULL)
   AND (nullif(f[3], '') IS NULL OR s_rec_start_date IS NOT NULL)

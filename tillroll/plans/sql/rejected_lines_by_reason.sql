@@ -11,7 +11,7 @@ FROM (SELECT file, pos, CASE WHEN regexp_full_match(d, '[ \t]*[+-]?[0-9]+[ \t]*'
 UNION ALL
 SELECT 'items' AS report, CASE WHEN pd IS NULL THEN 'unparsable sale date' WHEN pk IS NULL THEN 'unparsable item_sk'
        WHEN pd BETWEEN 2451392 AND 2451894 AND pv IS NULL THEN 'unparsable quantity' END AS reason, file, pos
-FROM (SELECT file, pos, CASE WHEN regexp_full_match(d, '[ \t]*[+-]?[0-9]+[ \t]*') THEN TRY_CAST(trim(d, ' ' || chr(9)) AS BIGINT) END AS pd, CASE WHEN regexp_full_match(v, '[ \t]*[+-]?[0-9]+[ \t]*') THEN TRY_CAST(trim(v, ' ' || chr(9)) AS BIGINT) END AS pv, d, v, k FROM
+FROM (SELECT file, pos, CASE WHEN regexp_full_match(d, '[ \t]*[+-]?[0-9]+[ \t]*') THEN TRY_CAST(trim(d, ' ' || chr(9)) AS BIGINT) END AS pd, CASE WHEN regexp_full_match(v, '[ \t]*[+-]?[0-9]+[ \t]*') THEN TRY_CAST(trim(v, ' ' || chr(9)) AS INTEGER) END AS pv, d, v, k FROM
       (SELECT file, pos, nullif(f[1], '') AS d, nullif(f[11], '') AS v, nullif(f[3], '') AS k FROM l) x
       WHERE d IS NOT NULL AND v IS NOT NULL AND k IS NOT NULL) y,
      LATERAL (SELECT CASE WHEN regexp_full_match(y.k, '[ \t]*[+-]?[0-9]+[ \t]*') THEN TRY_CAST(trim(y.k, ' ' || chr(9)) AS BIGINT) END AS pk) z
