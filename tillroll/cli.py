@@ -4,11 +4,13 @@
     python -m tillroll.cli items K START END SALES_PATH OUT_DIR
     python -m tillroll.cli days K START END SALES_PATH OUT_DIR
     python -m tillroll.cli floor_space K START END SALES_PATH STORE_PATH OUT_DIR
+    python -m tillroll.cli all K START END SALES_PATH STORE_PATH OUT_DIR
     python -m tillroll.cli periods START END SALES_PATH OUT_DIR
 
 On a cluster: spark-submit --py-files tillroll.zip tillroll/cli.py stores ...
 Dates are Julian day numbers, both ends inclusive.  OUT_DIR must not exist.
---strict stops on a number that strict parsing cannot read.  Exit status:
+`all` runs the first four from one read, with keys as written.  --strict stops on a
+number that strict parsing cannot read; `periods` takes no such check.  Exit status:
 0 done, 1 the run failed, 2 bad arguments.
 """
 
@@ -18,6 +20,7 @@ import argparse
 import sys
 
 from tillroll.plans import line_reports as L
+from tillroll.plans import text_key_reports
 
 MEASURES = {"stores": L.STORE_NET_PAID, "items": L.ITEM_QUANTITY, "days": L.DAY_NET_PAID_INC_TAX}
 
@@ -34,10 +37,11 @@ def parser() -> argparse.ArgumentParser:
         r.add_argument("end", type=int)
         r.add_argument("sales_path")
         r.add_argument("out_dir")
-    r = sub.add_parser("floor_space")
-    for arg, kind in (("k", int), ("start", int), ("end", int), ("sales_path", str), ("store_path", str),
-                      ("out_dir", str)):
-        r.add_argument(arg, type=kind)
+    for name in ("floor_space", "all"):
+        r = sub.add_parser(name)
+        for arg, kind in (("k", int), ("start", int), ("end", int), ("sales_path", str), ("store_path", str),
+                          ("out_dir", str)):
+            r.add_argument(arg, type=kind)
     r = sub.add_parser("periods")
     for arg, kind in (("start", int), ("end", int), ("sales_path", str), ("out_dir", str)):
         r.add_argument(arg, type=kind)
@@ -54,6 +58,9 @@ def run(args: argparse.Namespace) -> None:
     elif args.report == "floor_space":
         L.run_floor_space_report(spark, args.k, args.start, args.end, args.sales_path, args.store_path,
                                  args.out_dir, fail_on_malformed=args.strict)
+    elif args.report == "all":
+        text_key_reports.run_all_reports(spark, args.k, args.start, args.end, args.sales_path, args.store_path,
+                                         args.out_dir, strict=args.strict)
     else:
         L.run_daily_totals_by_period(spark, args.start, args.end, args.sales_path, args.out_dir)
 
@@ -61,6 +68,8 @@ def run(args: argparse.Namespace) -> None:
 def main(argv: list[str] | None = None) -> int:
     try:
         args = parser().parse_args(argv)
+        if args.strict and args.report == "periods":
+            parser().error("periods has no strict mode")
     except SystemExit as stop:
         return 2 if stop.code else 0
     try:

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import checkpoint_root
+from tillroll.session import checkpoint_root, saved
 
 
 def ticket_items(sales: DataFrame) -> DataFrame:
@@ -55,6 +55,7 @@ def frequent_pairs(items: DataFrame, min_share: float) -> DataFrame:
 
     Columns: item_a, item_b, tickets, support (tickets / all tickets).
     """
+    items = saved(items, "ticket-items")
     n = int(items.select(F.count_distinct("ticket")).first()[0])
     threshold = F.lit(support_threshold(n, min_share))
     _, frequent = _frequent_by_ticket(items, threshold)
@@ -68,6 +69,7 @@ def frequent_pairs(items: DataFrame, min_share: float) -> DataFrame:
 
 def frequent_itemsets(items: DataFrame, min_share: float, max_size: int | None = None) -> DataFrame:
     """Every item set on at least the threshold of tickets: items (ascending), size, tickets."""
+    items = saved(items, "ticket-items")
     n = int(items.select(F.count_distinct("ticket")).first()[0])
     threshold = F.lit(support_threshold(n, min_share))
     level_counts, frequent = _frequent_by_ticket(items, threshold)

@@ -14,7 +14,6 @@ from tillroll import schemas
 from tillroll.constants import DEFAULT_END, DEFAULT_START
 from tillroll.functions.dates import load_day_key
 from tillroll.operators.numbering import number_within
-from tillroll.session import checkpoint_root
 from tillroll.functions.text import (clean_line, field, is_strict_float, is_strict_integer,
                                      parse_integer, split_fields, with_fields)
 from tillroll.sources import tables
@@ -160,19 +159,23 @@ def resent(lines: DataFrame) -> DataFrame:
     """Files whose content repeats an earlier file: file, same_as, lines.
 
     A file's content is its lines in position order without trailing carriage
-    returns, so a resend with other line endings still counts.  Each line gets
-    its number within its file (`number_within`, no file gathered into one
-    task; the narrow numbered rows are checkpointed once), and files are
-    fingerprinted by commutative sums of 64-bit hashes of
-    (line number, content), computed as partial aggregates.  Files sharing a
+    returns, so a resend with other line endings still counts.  Files that
+    hold the same lines in any order are found first, by partial sums of their
+    lines' hashes.  Only their lines are numbered (`number_within`, no file
+    gathered into one task) and fingerprinted by commutative sums of 64-bit
+    hashes of (line number, content).  Files sharing a
     fingerprint are then compared line by line with the earliest of them
     (loaded_at, then name), which makes the answer exact.
     """
     text = lines.select("file", "pos", "loaded_at", clean_line("line").alias("content"))
+    contents = text.groupBy("file").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum(F.octet_length("content")).alias("_bytes"),
+        F.sum(F.xxhash64("content").cast("decimal(38,0)")).alias("_sum"))
+    alike = F.count(F.lit(1)).over(Window.partitionBy("_lines", "_bytes", "_sum"))
+    text = text.join(contents.withColumn("_alike", alike).where("_alike > 1").select("file"), "file", "left_semi")
     hashed = text.select("file", "pos", "loaded_at", F.xxhash64("content").alias("_h1"),
                          F.hash("content").alias("_h2"), F.octet_length("content").alias("_len"))
-    checkpoint_root(lines.sparkSession)
-    numbered = number_within(hashed, "file", "pos").checkpoint()
+    numbered = number_within(hashed, "file", "pos")
     prints = numbered.groupBy("file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.min("loaded_at").alias("loaded_at"),

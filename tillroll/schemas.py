@@ -70,10 +70,12 @@ STORE_COLUMNS = (
 STORE_SALES_NAMES = tuple(name for name, _ in STORE_SALES_COLUMNS)
 STORE_NAMES = tuple(name for name, _ in STORE_COLUMNS)
 
-# Positions of the sales fields the fixed reports read.
+# Positions of the sales fields that reports read.
 SALE_DATE = STORE_SALES_NAMES.index("ss_sold_date_sk")
 ITEM = STORE_SALES_NAMES.index("ss_item_sk")
+CUSTOMER = STORE_SALES_NAMES.index("ss_customer_sk")
 STORE = STORE_SALES_NAMES.index("ss_store_sk")
+TICKET = STORE_SALES_NAMES.index("ss_ticket_number")
 QUANTITY = STORE_SALES_NAMES.index("ss_quantity")
 NET_PAID = STORE_SALES_NAMES.index("ss_net_paid")
 NET_PAID_INC_TAX = STORE_SALES_NAMES.index("ss_net_paid_inc_tax")
