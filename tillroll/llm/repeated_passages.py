@@ -33,6 +33,8 @@ LENGTH = 200
 #: Length of the substrings whose least hash leads.
 PART = 40
 PLACE = np.uint64((1 << 31) - 1)
+#: Stretches whose positions a task hands over at once; each has fewer than LENGTH.
+SENT = 300
 
 #: What is known of a stretch: repeated throughout, or to be sorted position by position, or both.
 REPEATED, SORT = 1, 2
@@ -127,7 +129,7 @@ def _over_texts(docs: DataFrame, columns: str, make: Callable) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in blocks(batch, "text"):
-                yield make(part, data, offsets)
+                yield from make(part, data, offsets)
     return docs.mapInArrow(run, columns)
 
 
@@ -151,9 +153,9 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     [start, end) of UTF-8 bytes under strings of `length` bytes that start at two
     positions or more, in other texts, in copies of this one or in itself.
     """
-    def cut(part: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+    def cut(part: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
         row, first, last, digit, whole = stretches(data, offsets, length)
-        return pa.RecordBatch.from_pydict({
+        yield pa.RecordBatch.from_pydict({
             "digit": pa.array(digit.view(np.int64)), "whole": pa.array(whole.view(np.int64)),
             "name": pa.array(text_names(data, offsets)[row]), "size": pa.array(np.diff(offsets)[row]),
             "first": pa.array(first), "last": pa.array(last)})
@@ -163,19 +165,22 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shared = _sorted_runs(rows, ["digit", "whole"], _compare_stretches, f"{where}, last bigint, state int")
     runs = (shared.groupBy("name", "size", "first", "last").agg(F.bit_or("state").alias("state"))
             .groupBy("name", "size").agg(F.collect_list(F.struct("first", "last", "state")).alias("runs")))
-    texts = saved(with_names(docs.select("text")).join(runs, ["name", "size"]), "texts-with-repeats")
-
-    def positions(part: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
-        sums, found = byte_sums(data), []
-        for i, runs in enumerate(part.column("runs").to_pylist()):
-            found += [(i, np.arange(r["first"], r["last"] + 1)) for r in runs if r["state"] & SORT]
-        row = np.repeat([i for i, _ in found], [len(x) for _, x in found]).astype(np.int64)
-        first = np.concatenate([x for _, x in found]) if found else np.zeros(0, np.int64)
-        start = offsets[row] + first
-        return pa.RecordBatch.from_pydict({
-            "string": pa.array(stretch_hashes(sums, start, start + length).view(np.int64)),
-            "name": part.column("name").take(pa.array(row)), "size": part.column("size").take(pa.array(row)),
-            "first": pa.array(first)})
+    texts = saved(with_names(docs.select("text")).join(runs, ["name", "size"]).dropDuplicates(["name", "size"]),
+                  "texts-with-repeats")
+
+    def positions(part: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+        sums = byte_sums(data)
+        unsure = [(i, r["first"], r["last"] + 1) for i, runs in enumerate(part.column("runs").to_pylist())
+                  for r in runs if r["state"] & SORT]
+        for at in range(0, len(unsure), SENT):
+            some = unsure[at:at + SENT]
+            row = np.repeat([i for i, _, _ in some], [end - first for _, first, end in some])
+            first = np.concatenate([np.arange(first, end) for _, first, end in some])
+            start = offsets[row] + first
+            yield pa.RecordBatch.from_pydict({
+                "string": pa.array(stretch_hashes(sums, start, start + length).view(np.int64)),
+                "name": part.column("name").take(pa.array(row)), "size": part.column("size").take(pa.array(row)),
+                "first": pa.array(first)})
 
     unsure = texts.where(F.exists("runs", lambda r: r["state"].bitwiseAND(SORT) > 0))
     strings = _over_texts(unsure, f"string bigint, {where}", positions)
@@ -197,8 +202,8 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 def with_names(docs: DataFrame) -> DataFrame:
     """`docs` with `name` and `size` (bytes) of each text; equal texts have equal ones.  Null is empty."""
-    def named(part: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
+    def named(part: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays(
             [*part.columns, pa.array(text_names(data, offsets)), pa.array(np.diff(offsets))],
             names=[*part.schema.names, "name", "size"])
     docs = docs.drop("name", "size")

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
+from tillroll.llm.marks import marks
 from tillroll.session import saved
 from tillroll.llm.text_blocks import LOWER, blocks, byte_sums, scramble, stretch_hashes, words
 from tillroll.sources.tables import read_table
@@ -33,9 +34,9 @@ from tillroll.sources.tables import read_table
 WORDS, PERCENT = 5, 80
 COUNT_SLOTS = 1 << 21
 SLOT_BLOCK = 1 << 10
+OUTLINE_BITS = 1 << 11
 #: Cost of reading one entry of an inverted list, against writing one key.
 SCAN_COST = 0.05
-MARKS = 1 << 24
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int = WORDS) -> list[np.ndarray]:
@@ -126,6 +127,9 @@ def _first(size: int, shared: int) -> int:
 def choose_boundary(levels: np.ndarray, sizes: np.ndarray) -> int:
     """The largest size of a set for which enumerating pairs costs less than scanning lists."""
     counts = np.exp2(levels[levels > 0] / 4.0)
+    if len(counts):  # what every slot holds by chance says nothing about single shingles
+        usual = np.median(counts)
+        counts = np.maximum(1, counts - usual - 4 * np.sqrt(usual))
     scanned = 1 + SCAN_COST * (float((counts ** 2).sum() / counts.sum()) if len(counts) else 0.0)
 
     def cost(boundary: int) -> float:
@@ -235,27 +239,50 @@ def _unsettled_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                     yield pa.RecordBatch.from_pydict({"a": pa.array(np.full(len(b), part["set"][i])), "b": pa.array(b)})
 
 
-def _in_lists(lists: DataFrame) -> Callable[[int], bool]:
-    """A test that is true for every set in `lists`, and false for most others.
+def _outline(shingles: np.ndarray) -> bytes:
+    """Which of OUTLINE_BITS remainders occur among the shingles."""
+    bits = np.zeros(OUTLINE_BITS, bool)
+    bits[(shingles & np.uint64(OUTLINE_BITS - 1)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
 
-    One bit for each of 2 ** 24 remainders, whatever the number of sets.  When few bits
-    are left unset, sets that are in no list pass too; they cost space and match nothing.
+
+def _possible_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose outlines allow the similarity: a remainder that only one set has is a member it doesn't share."""
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch.column(f"outline_{x}").to_pylist()), np.uint64)
+                .reshape(batch.num_rows, -1) for x in "ab")
+        size_a, size_b = (batch.column(f"size_{x}").to_numpy() for x in "ab")
+        shared = np.minimum(size_a - np.bitwise_count(a & ~b).sum(1, dtype=np.int64),
+                            size_b - np.bitwise_count(b & ~a).sum(1, dtype=np.int64))
+        possible = pa.array((100 + PERCENT) * shared >= PERCENT * (size_a + size_b))
+        yield batch.select(["a", "b"]).filter(possible)
+
+
+def _matching(pairs: DataFrame, outlines: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets whose similarity is high enough, by their whole sets.
+
+    Outlines rule out most other pairs first.  Only the sets that are left are taken from
+    the texts and sent.
     """
-    slot = F.col("set").bitwiseAND(MARKS - 1)
-    marks = lists.groupBy((slot / 32768).cast("int").alias("block")).agg(
-        F.bitmap_construct_agg((slot % 32768).cast("int")).alias("bits")).collect()
-    bits = np.zeros((MARKS // 32768, 4096), np.uint8)
-    for row in marks:
-        bits[row.block] = np.frombuffer(row.bits, np.uint8)
-    known = lists.sparkSession.sparkContext.broadcast(bits.ravel())
-    return lambda name: bool(known.value[(name & MARKS - 1) >> 3] >> (name & 7) & 1)
-
-
-def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets whose similarity is high enough, by their whole sets."""
+    a, b = (outlines.select(*(F.col(c).alias(f"{c}_{x}" if c != "set" else x) for c in outlines.columns)) for x in "ab")
+    likely = saved(pairs.join(a, "a").join(b, "b").mapInArrow(_possible_pairs, "a bigint, b bigint"), "likely-pairs")
+    wanted = marks(likely.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set")
+
+    def shingled(part: pa.RecordBatch, sets: list[np.ndarray], state: dict) -> pa.RecordBatch:
+        names = np.array([set_id(s) for s in sets], np.int64)
+        found = []
+        for i in np.flatnonzero(wanted(names.view(np.uint64))):
+            if len(sets[i]) and names[i] not in state:
+                state[names[i]] = True
+                found.append(i)
+        return pa.RecordBatch.from_pydict({
+            "set": pa.array(names[found], pa.int64()),
+            "shingles": pa.array([sets[i].view(np.int64) for i in found], pa.list_(pa.int64()))})
+
+    sets = saved(_over_sets(docs.select("text"), "set bigint, shingles array<bigint>", shingled), "sets")
     a, b = (sets.select(F.col("set").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(a, "a").join(b, "b")
+    return (likely.join(a, "a").join(b, "b")
             .where(100 * both >= PERCENT * (F.size("of_a") + F.size("of_b") - both)).select("a", "b").distinct())
 
 
@@ -273,37 +300,30 @@ def link_documents(docs: DataFrame) -> DataFrame:
     def describe(part: pa.RecordBatch, sets: list[np.ndarray], state: dict) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({
             "doc_id": part.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-            "set": pa.array([set_id(s) if len(s) else None for s in sets], pa.int64())})
+            "set": pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
+            "outline": pa.array([_outline(s) for s in sets], pa.binary())})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    named = saved(_over_sets(docs, f"doc_id {kind}, n_shingles bigint, set bigint", describe), "set-names")
+    columns = f"doc_id {kind}, n_shingles bigint, set bigint, outline binary"
+    described = saved(_over_sets(docs, columns, describe), "set-names")
+    named = described.drop("outline")
     levels, sizes = _corpus_counts(docs)
     entries = _listed(docs, levels, choose_boundary(levels, sizes))
     by_key = lambda df, *then: df.repartition("key").sortWithinPartitions("key", *then)
     lists = saved(by_key(entries, F.desc("common"), "set").mapInArrow(
         _shared_lists, "key bigint, set bigint, size int, place int, pivot bigint, near boolean"), "shared-lists")
 
-    listed = _in_lists(lists)
-
-    def shingled(part: pa.RecordBatch, sets: list[np.ndarray], state: dict) -> pa.RecordBatch:
-        found = []
-        for shingles in sets:
-            name = set_id(shingles)
-            if len(shingles) and listed(name) and name not in state:
-                state[name] = True
-                found.append((name, shingles.view(np.int64)))
-        return pa.RecordBatch.from_pydict({"set": pa.array([n for n, _ in found], pa.int64()),
-                                           "shingles": pa.array([s for _, s in found], pa.list_(pa.int64()))})
-
-    sets = saved(_over_sets(docs.select("text"), "set bigint, shingles array<bigint>", shingled), "sets")
-
-    to_pivots = lists.where("near and set <> pivot").select(F.col("pivot").alias("a"), F.col("set").alias("b")).distinct()
-    links = saved(_matching(to_pivots, sets), "set-links")
+    in_lists = lists.select("set").distinct()
+    outlines = saved(described.select("set", F.col("n_shingles").alias("size"), "outline")
+                     .join(in_lists, "set", "left_semi").dropDuplicates(["set"]), "outlines")
+    to_pivots = (lists.where("near and set <> pivot")
+                 .select(F.col("pivot").alias("a"), F.col("set").alias("b")).distinct())
+    links = saved(_matching(to_pivots, outlines, docs), "set-links")
     found = connected_components(links).withColumnRenamed("node", "set")
     open_lists = (lists.drop("near").join(found, "set", "left")
                   .withColumn("component", F.coalesce("component", "set")))
     pairs = by_key(open_lists, "set").mapInArrow(_unsettled_pairs, "a bigint, b bigint").distinct()
-    links = links.unionByName(_matching(pairs, sets))
+    links = links.unionByName(_matching(pairs, outlines, docs))
 
     components = connected_components(links).withColumnRenamed("node", "set")
     placed = saved(named.join(components, "set", "left").withColumn("component", F.coalesce("component", "set")),
@@ -321,9 +341,9 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """
     linked = link_documents(docs)
     dropped = linked.where("doc_id <> component_id").select("doc_id").distinct()
-    row = F.coalesce(F.xxhash64("doc_id", "text"), F.lit(0))
-    left = docs.withColumn("_row", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(row))
-    return left.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "_row"]).select(*docs.columns)
+    copy = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64("doc_id", "text"))
+    rows = docs.select("doc_id", copy.alias("copy"), F.struct("*").alias("row"))  # whatever their columns are called
+    return rows.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "copy"]).select("row.*")
 
 
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
