@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_recording: list[list[str]] = []
+
 
 def build_session(app_name: str = "tillroll", master: str | None = None,
                   shuffle_partitions: int | None = None,
@@ -69,11 +74,40 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """`df`, written once as Parquet under `spark.checkpoint.dir` and read back.
 
     Later steps read the files instead of computing the rows again, and a lost
-    executor takes none of them along.
+    executor takes none of them along.  Shuffle files behind the rows are
+    removed as soon as they are written, not when the driver next collects garbage.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    before = spark.conf.get(DROP_SHUFFLE_FILES, "false")
+    spark.conf.set(DROP_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLE_FILES, before)
+    for paths in _recording:
+        paths.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def recorded_tables() -> Iterator[list[str]]:
+    """The paths of the tables that `saved` writes meanwhile, for `remove_tables`."""
+    paths: list[str] = []
+    _recording.append(paths)
+    try:
+        yield paths
+    finally:
+        _recording.remove(paths)
+
+
+def remove_tables(spark: SparkSession, paths: list[str], still_read: DataFrame) -> None:
+    """Delete recorded tables, apart from those that `still_read` reads."""
+    read = still_read.inputFiles()
+    for path in paths:
+        if not any(f"/{path.rsplit('/', 1)[-1]}/" in file for file in read):
+            hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
