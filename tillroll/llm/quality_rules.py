@@ -179,4 +179,5 @@ def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that the rules keep, with their columns unchanged."""
-    return judge(saved(measure_text(docs), "text-measures")).where("kept").select(*docs.columns)
+    rows = docs.select("text", "lang", "source", F.struct("*").alias("row"))  # whatever their columns are called
+    return judge(saved(measure_text(rows).drop("text"), "text-measures")).where("kept").select("row.*")
