@@ -171,5 +171,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
-    """The packed pieces of `docs`, each with its token ids."""
-    return pack(saved(cut_documents(docs), "pieces"))
+    """The packed pieces of `docs`, each with its token ids.
+
+    The ids travel with the pieces, so a task takes fewer of them than it could by length alone.
+    """
+    return pack(saved(cut_documents(docs), "pieces"), per_task=50_000)
