@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 
 from tillroll.plans import (baskets, deliveries, estimates, ingest, line_reports, load_merge, quality, saved_ranking,
-                            store_metrics, text_key_reports, time_series, typed_reports)
+                            segments, store_metrics, text_key_reports, time_series, typed_reports)
 from tillroll.plans.reference_sql import all_reference_sql
 from tests.conftest import assert_same_rows, duck_rows
 
 MODULES = (line_reports, saved_ranking, typed_reports, ingest, load_merge, quality, store_metrics,
-           time_series, baskets, estimates, text_key_reports, deliveries)
+           time_series, baskets, estimates, text_key_reports, deliveries,
+           segments)
 
 
 def query(name):

@@ -70,3 +70,20 @@ def rank_within(df: DataFrame, group: str, value: str, alias: str = "rank") -> D
     bases = counts.select("_part", group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
     ranked = local.join(bases, ["_part", group])
     return ranked.select(*df.columns, (F.col("_base") + F.col("_local")).cast("int").alias(alias))
+
+
+def sum_below(df: DataFrame, by: str, amount: str, alias: str) -> DataFrame:
+    """`df`, one row per value of `by`, with `alias`: the sum of `amount` over all rows with a smaller `by`.
+
+    Rows are range-partitioned on `by`; each partition sums up its slice, and the totals
+    of earlier partitions, one number each, are added.
+    """
+    slices = saved(df.repartitionByRange(by).withColumn("_part", F.spark_partition_id()), "summed-slices")
+    local = slices.withColumn("_local", F.sum(amount).over(
+        Window.partitionBy("_part").orderBy(by).rowsBetween(Window.unboundedPreceding, -1)))
+    before = Window.orderBy("_by").rowsBetween(Window.unboundedPreceding, -1)
+    totals = slices.groupBy(F.col("_part").alias("_by")).agg(F.sum(amount).alias("_total"))
+    earlier = totals.select(F.col("_by").alias("_part"), F.sum("_total").over(before).alias("_base"))
+    zero = F.lit(0).cast(df.schema[amount].dataType)
+    return (local.join(F.broadcast(earlier), "_part")  # one row per partition
+            .select(*df.columns, (F.coalesce("_local", zero) + F.coalesce("_base", zero)).alias(alias)))
