@@ -35,7 +35,7 @@ LIFTS = (4096, 64, 1)
 ROW_WORDS = 1 << 17
 TEXT_BYTES = 1 << 19  # of text that is split into words at once
 #: Names that a task counts at once, and phrases that it hands over at once.
-COUNTED, SENT = 1 << 20, 1 << 16
+COUNTED, SENT = 1 << 18, 1 << 16
 
 BREAK, GAP = np.zeros(256, bool), np.zeros(256, bool)
 BREAK[[*b".,;:!?", 10, 11, 12, 13]] = True
