@@ -52,7 +52,7 @@ def texts():
 
 @pytest.mark.parametrize("most", [7, 2000])
 def test_phrases_match_a_plain_count(spark, texts, most, monkeypatch):
-    monkeypatch.setattr(phrases, "ROW_WORDS", 5000)  # texts span several rows
+    monkeypatch.setattr(phrases, "ROW_WORDS", 50)  # texts span several rows
     monkeypatch.setattr(phrases, "COUNTED", 20_000)
     docs = spark.createDataFrame([(*t, "extra") for t in texts], "lang string, text string, words string").repartition(3)
     found = phrases.mine_phrases(docs, most).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

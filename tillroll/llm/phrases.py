@@ -32,10 +32,10 @@ from tillroll.sources.tables import read_table
 MOST_WORDS, LEAST_COUNT, PER_LANGUAGE = 5, 100, 2000
 #: Bounds of the waves, as multiples of chance.
 LIFTS = (4096, 64, 1)
-ROW_WORDS = 1 << 17
+ROW_WORDS = 1 << 8  # short rows, as Spark hands them to Python by number
 TEXT_BYTES = 1 << 19  # of text that is split into words at once
 #: Names that a task counts at once, and phrases that it hands over at once.
-COUNTED, SENT = 1 << 18, 1 << 16
+COUNTED, SENT = 1 << 19, 1 << 16
 
 BREAK, GAP = np.zeros(256, bool), np.zeros(256, bool)
 BREAK[[*b".,;:!?", 10, 11, 12, 13]] = True
@@ -91,20 +91,23 @@ def name_words(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, np.ndarray] = {}
 
-        def row(lang: str, text: np.ndarray, starts: int) -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"lang": pa.array([lang], pa.string()), "starts": pa.array([starts], pa.int32()),
-                                               "names": pa.array([text.tobytes()], pa.binary())})
+        def rows(lang: str, text: np.ndarray, end: int) -> pa.RecordBatch:
+            """Rows for the words of `text` before `end`."""
+            first = range(0, end, ROW_WORDS)
+            names = [text[i:i + ROW_WORDS + MOST_WORDS - 1].tobytes() for i in first]
+            return pa.RecordBatch.from_pydict({
+                "lang": pa.array([lang] * len(names), pa.string()), "names": pa.array(names, pa.binary()),
+                "starts": pa.array([min(ROW_WORDS, end - i) for i in first], pa.int32())})
 
         for batch in batches:
             for lang, marked, *_ in _named_words(batch):
                 text = np.concatenate([waiting.get(lang, marked[:0]), marked])
-                while len(text) >= ROW_WORDS + MOST_WORDS:
-                    yield row(lang, text[:ROW_WORDS + MOST_WORDS - 1], ROW_WORDS)
-                    text = text[ROW_WORDS:]
-                waiting[lang] = text
+                end = max(0, len(text) - MOST_WORDS) // ROW_WORDS * ROW_WORDS  # later rows need what follows
+                yield rows(lang, text, end)
+                waiting[lang] = text[end:]
         for lang, text in waiting.items():
-            yield row(lang, text, len(text))
-    return _texts(docs).mapInArrow(run, "lang string, starts int, names binary")
+            yield rows(lang, text, len(text))
+    return _texts(docs).mapInArrow(run, "lang string, names binary, starts int")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -130,6 +133,7 @@ def _counted(texts: DataFrame, columns: str, find: Callable) -> DataFrame:
     """Run `find(names, starts)` over rows of names, many rows of a language at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[np.ndarray]] = {}
+        words_held: dict[str, int] = {}
 
         def ready(lang: str) -> Iterator[pa.RecordBatch]:
             for made in find(waiting.pop(lang)):
@@ -142,7 +146,9 @@ def _counted(texts: DataFrame, columns: str, find: Callable) -> DataFrame:
                 lang, ends = lang.as_py(), np.zeros(MOST_WORDS, np.uint64)
                 held = waiting.setdefault(lang, [])
                 held.append((np.concatenate([text, ends]), starts.as_py()))
-                if sum(x[1] for x in held) >= COUNTED:
+                words_held[lang] = words_held.get(lang, 0) + held[-1][1]
+                if words_held[lang] >= COUNTED:
+                    words_held[lang] = 0
                     yield from ready(lang)
         for lang in list(waiting):
             yield from ready(lang)
