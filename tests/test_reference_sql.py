@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from tillroll.plans import (baskets, deliveries, estimates, ingest, line_reports, load_merge, quality, saved_ranking,
-                            segments, store_metrics, text_key_reports, time_series, typed_reports)
+from tillroll.plans import (baskets, changes, deliveries, estimates, ingest, line_reports, load_merge, quality, refunds,
+                            repairs, saved_ranking, segments, settling, store_metrics, text_key_reports, time_series,
+                            typed_reports)
 from tillroll.plans.reference_sql import all_reference_sql
 from tests.conftest import assert_same_rows, duck_rows
 
 MODULES = (line_reports, saved_ranking, typed_reports, ingest, load_merge, quality, store_metrics,
            time_series, baskets, estimates, text_key_reports, deliveries,
-           segments)
+           segments, repairs, refunds, changes, settling)
 
 
 def query(name):
