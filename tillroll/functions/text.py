@@ -17,16 +17,16 @@ from pyspark.sql import types as T
 # Lenient forms, used by the reports and the loaders.  "Blanks" are spaces and
 # tabs.  An integer is an optional sign and ASCII digits; money is such a
 # number with at most two decimal places.
-INTEGER_TEXT = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
-MONEY_TEXT = r"^[ \t]*[+-]?[0-9]+(\.[0-9]{0,2})?[ \t]*$"
+INTEGER_TEXT = r"^[ \t]*[+-]?[0-9]+[ \t]*\z"
+MONEY_TEXT = r"^[ \t]*[+-]?[0-9]+(\.[0-9]{0,2})?[ \t]*\z"
 
 # Strict forms: what a plain integer or floating-point parser accepts.  An
 # integer has no blanks at all; a decimal literal may carry a sign, a point,
 # an exponent and a trailing d or f, or be NaN or Infinity, with blanks at the
 # ends.
-STRICT_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+STRICT_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 STRICT_FLOAT_TEXT = (
-    r"^[ \t]*[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?))[ \t]*$"
+    r"^[ \t]*[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?))[ \t]*\z"
 )
 
 # Money is summed as a wide decimal, so no realistic total overflows.
@@ -75,7 +75,7 @@ def parse_money(text: Column | str, dtype: T.DecimalType = WIDE_MONEY) -> Column
 def parse_date(text: Column | str) -> Column:
     """A YYYY-MM-DD date, null for any other form or an impossible date."""
     text = _col(text)
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def is_strict_integer(text: Column | str, dtype: T.DataType = T.LongType()) -> Column:
