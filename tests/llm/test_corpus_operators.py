@@ -219,3 +219,24 @@ def test_stages_run_on_odd_and_empty_tables(spark, docs):
             found = stage(spark, table, "")
             assert name == "packing" or found.columns == docs.columns
             found.count()
+
+
+def test_keys_of_a_document_stay_few_in_a_large_corpus():
+    sizes = np.bincount([5, 6, 7, 8, 9, 9, 10], minlength=64)
+    rare = np.arange(1, 5000) ** 0.5
+    small, large = (shingle_join.choose_boundary((4 * np.log2(1 + rare * times)).astype(np.uint8), sizes * times)
+                    for times in (1, 1000))
+    assert large <= 48 and small <= 48
+
+
+def test_unlike_sets_of_one_list_make_no_pairs():
+    rng = np.random.default_rng(5)
+    common = rng.integers(0, 1 << 63, 60, dtype=np.uint64)
+    sets = [np.unique(np.append(common, rng.integers(0, 1 << 63, 40, dtype=np.uint64))) for _ in range(200)]
+    sets.append(np.append(sets[0][1:], np.uint64(1)))
+    batch = pa.RecordBatch.from_pydict({
+        "key": pa.array([1] * 201), "set": pa.array(range(201)), "size": pa.array([100] * 201, pa.int32()),
+        "place": pa.array([0] * 201, pa.int32()), "component": pa.array(range(201)),
+        "outline": pa.array([shingle_join._outline(s) for s in sets])})
+    pairs = [tuple(row.values()) for part in shingle_join._unsettled_pairs(iter([batch])) for row in part.to_pylist()]
+    assert pairs == [(0, 200)]

@@ -6,14 +6,19 @@ among the first few of each, in any common order, so those few serve as keys:
 * a small set enumerates all pairs of its first members: many keys, each rare;
 * a large set enters one inverted list per first member, and lists are scanned.
 
-The boundary between small and large is where the estimated cost is least.  Members
+The boundary between small and large is where the estimated cost is least, among those
+that need few more keys than any other: lists grow with the corpus, so scanning them
+looks ever dearer, but the keys of a document must not become more.  Members
 are ordered by how often they occur in the corpus, rare ones first, from a table of
 counts of fixed size; a passage that many documents share therefore comes last and is
 no key unless a document holds little else.
 
-Within a list, members are compared with one pivot first, the one most like the rest.
-Only pairs that are still in different components are then compared one by one, so a
-group of copies costs as many comparisons as it has members, yet no link is lost.
+Within a list, members meet one pivot first, the one most like the rest, and each set is
+compared with the nearest of its pivots.
+Only lists whose members are still in different components are then compared pair by
+pair, by outlines of their sets and within the task that reads the list, so that only
+pairs that can be similar leave it.  A group of copies costs as many comparisons as it
+has members, yet no link is lost.
 """
 
 from __future__ import annotations
@@ -37,6 +42,8 @@ SLOT_BLOCK = 1 << 10
 OUTLINE_BITS = 1 << 11
 #: Cost of reading one entry of an inverted list, against writing one key.
 SCAN_COST = 0.05
+#: How many keys may be written for each one that the smallest boundary needs.
+MOST_KEYS = 1.03
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int = WORDS) -> list[np.ndarray]:
@@ -125,23 +132,28 @@ def _first(size: int, shared: int) -> int:
 
 
 def choose_boundary(levels: np.ndarray, sizes: np.ndarray) -> int:
-    """The largest size of a set for which enumerating pairs costs less than scanning lists."""
+    """The largest size of a set for which enumerating pairs costs less than scanning lists.
+
+    The keys of a document stay within MOST_KEYS times the fewest, however large the corpus.
+    """
     counts = np.exp2(levels[levels > 0] / 4.0)
     if len(counts):  # what every slot holds by chance says nothing about single shingles
         usual = np.median(counts)
         counts = np.maximum(1, counts - usual - 4 * np.sqrt(usual))
     scanned = 1 + SCAN_COST * (float((counts ** 2).sum() / counts.sum()) if len(counts) else 0.0)
 
-    def cost(boundary: int) -> float:
+    def cost(boundary: int, of_entry: float = scanned) -> float:
         total = 0.0
         for bits, n in enumerate(sizes):
             size = 3 << bits >> 2
             if size <= boundary:
                 total += float(n) * _first(size, 2) * (_first(size, 2) - 1) / 2
             if 100 * size > PERCENT * boundary:
-                total += float(n) * _first(size, 1) * scanned
+                total += float(n) * _first(size, 1) * of_entry
         return total
-    return min((3 << bits >> 2 for bits in range(2, 12)), key=cost)
+    boundaries = [3 << bits >> 2 for bits in range(2, 12)]
+    keys = [cost(boundary, 1.0) for boundary in boundaries]
+    return min((b for b, n in zip(boundaries, keys) if n <= MOST_KEYS * min(keys)), key=cost)
 
 
 def _set_keys(shingles: np.ndarray, levels: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -195,7 +207,7 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]
     for batch in batches:
         if not batch.num_rows:
             continue
-        new = {name: batch.column(name).to_numpy() for name in batch.schema.names}
+        new = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in batch.schema.names}
         rest = {name: np.concatenate([rest[name], x]) for name, x in new.items()} if rest else new
         end = int(np.searchsorted(rest["key"], rest["key"][-1]))
         if end:
@@ -221,22 +233,39 @@ def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             | {"pivot": pa.array(run["set"][pivot][keep]), "near": pa.array(near[keep])})
 
 
+def _open_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lists whose sets, apart from the pivot, which all have met, are in different components."""
+    for run in _groups(batches):
+        run = {name: x[run["set"] != run["pivot"]] for name, x in run.items() if name != "pivot"}
+        if not len(run["key"]):
+            continue
+        first = np.flatnonzero(np.append(True, run["key"][1:] != run["key"][:-1]))
+        length = np.diff(np.append(first, len(run["key"])))
+        component = run["component"]
+        differs = np.add.reduceat(component != np.repeat(component[first], length), first) > 0
+        keep = np.repeat(differs, length)
+        yield pa.RecordBatch.from_pydict({name: pa.array(x[keep]) for name, x in run.items()})
+
+
 def _unsettled_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a list whose sets are in different components and may match."""
+    """Pairs of a list whose sets are in different components and may match, by place and by outline."""
     for run in _groups(batches):
         first = np.flatnonzero(np.append(True, run["key"][1:] != run["key"][:-1]))
         for start, end in zip(first, np.append(first[1:], len(run["key"]))):
             part = {name: x[start:end] for name, x in run.items()}
-            if (part["component"] == part["component"][0]).all():
-                continue
-            for i in range(len(part["set"]) - 1):
-                others = slice(i + 1, None)
-                pairs = ((part["component"][others] != part["component"][i])
-                         & (part["pivot"][i] != part["set"][i]) & (part["pivot"][i] != part["set"][others])
-                         & _may_match(part["size"][i], part["place"][i], part["size"][others], part["place"][others]))
-                if pairs.any():
-                    b = part["set"][others][pairs]
-                    yield pa.RecordBatch.from_pydict({"a": pa.array(np.full(len(b), part["set"][i])), "b": pa.array(b)})
+            outlines = np.frombuffer(b"".join(part["outline"]), np.uint64).reshape(end - start, -1)
+            a, b = [], []
+            for i in range(end - start - 1):
+                others = i + 1 + np.flatnonzero(
+                    (part["component"][i + 1:] != part["component"][i])
+                    & _may_match(part["size"][i], part["place"][i], part["size"][i + 1:], part["place"][i + 1:]))
+                sizes = part["size"][i], part["size"][others]
+                shared = _most_shared(outlines[i], outlines[others], *sizes)
+                others = others[(100 + PERCENT) * shared >= PERCENT * (sizes[0] + sizes[1])]
+                a.append(np.full(len(others), part["set"][i]))
+                b.append(part["set"][others])
+            if a:
+                yield pa.RecordBatch.from_pydict({"a": pa.array(np.concatenate(a)), "b": pa.array(np.concatenate(b))})
 
 
 def _outline(shingles: np.ndarray) -> bytes:
@@ -246,26 +275,37 @@ def _outline(shingles: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
+def _most_shared(a: np.ndarray, b: np.ndarray, size_a, size_b) -> np.ndarray:
+    """How many members two sets can share: a remainder that only one outline has is a member it doesn't share."""
+    return np.minimum(size_a - np.bitwise_count(a & ~b).sum(1, dtype=np.int64),
+                      size_b - np.bitwise_count(b & ~a).sum(1, dtype=np.int64))
+
+
 def _possible_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose outlines allow the similarity: a remainder that only one set has is a member it doesn't share."""
+    """Pairs whose outlines allow the similarity, and the share of members that they allow to be common."""
     for batch in batches:
         a, b = (np.frombuffer(b"".join(batch.column(f"outline_{x}").to_pylist()), np.uint64)
                 .reshape(batch.num_rows, -1) for x in "ab")
         size_a, size_b = (batch.column(f"size_{x}").to_numpy() for x in "ab")
-        shared = np.minimum(size_a - np.bitwise_count(a & ~b).sum(1, dtype=np.int64),
-                            size_b - np.bitwise_count(b & ~a).sum(1, dtype=np.int64))
-        possible = pa.array((100 + PERCENT) * shared >= PERCENT * (size_a + size_b))
-        yield batch.select(["a", "b"]).filter(possible)
+        shared, both = _most_shared(a, b, size_a, size_b), size_a + size_b
+        possible = pa.array((100 + PERCENT) * shared >= PERCENT * both)
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared / both)],
+                                         names=["a", "b", "alike"]).filter(possible)
 
 
-def _matching(pairs: DataFrame, outlines: DataFrame, docs: DataFrame) -> DataFrame:
+def _possible(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets whose outlines allow the similarity, and how alike they can be."""
+    a, b = (outlines.select(*(F.col(c).alias(f"{c}_{x}" if c != "set" else x) for c in outlines.columns)) for x in "ab")
+    return pairs.join(a, "a").join(b, "b").select("a", "b", "size_a", "size_b", "outline_a", "outline_b").mapInArrow(
+        _possible_pairs, "a bigint, b bigint, alike double")
+
+
+def _matching(likely: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets whose similarity is high enough, by their whole sets.
 
-    Outlines rule out most other pairs first.  Only the sets that are left are taken from
-    the texts and sent.
+    Only the sets that occur in `likely` are taken from the texts and sent.
     """
-    a, b = (outlines.select(*(F.col(c).alias(f"{c}_{x}" if c != "set" else x) for c in outlines.columns)) for x in "ab")
-    likely = saved(pairs.join(a, "a").join(b, "b").mapInArrow(_possible_pairs, "a bigint, b bigint"), "likely-pairs")
+    likely = saved(likely, "likely-pairs")
     wanted = marks(likely.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set")
 
     def shingled(part: pa.RecordBatch, sets: list[np.ndarray], state: dict) -> pa.RecordBatch:
@@ -280,9 +320,10 @@ def _matching(pairs: DataFrame, outlines: DataFrame, docs: DataFrame) -> DataFra
             "shingles": pa.array([sets[i].view(np.int64) for i in found], pa.list_(pa.int64()))})
 
     sets = saved(_over_sets(docs.select("text"), "set bigint, shingles array<bigint>", shingled), "sets")
-    a, b = (sets.select(F.col("set").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
+    a, b = (sets.select(F.col("set").alias(x), F.col("shingles").alias(f"of_{x}"))
+            .join(likely.select(x).distinct(), x, "left_semi") for x in "ab")
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return (likely.join(a, "a").join(b, "b")
+    return (likely.join(b, "b").join(a, "a")
             .where(100 * both >= PERCENT * (F.size("of_a") + F.size("of_b") - both)).select("a", "b").distinct())
 
 
@@ -318,12 +359,21 @@ def link_documents(docs: DataFrame) -> DataFrame:
                      .join(in_lists, "set", "left_semi").dropDuplicates(["set"]), "outlines")
     to_pivots = (lists.where("near and set <> pivot")
                  .select(F.col("pivot").alias("a"), F.col("set").alias("b")).distinct())
-    links = saved(_matching(to_pivots, outlines, docs), "set-links")
+    possible = saved(_possible(to_pivots, outlines), "possible-pairs")
+    nearest = possible.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a")).select("a", "b")
+    links = saved(_matching(nearest, docs), "set-links")
+
     found = connected_components(links).withColumnRenamed("node", "set")
-    open_lists = (lists.drop("near").join(found, "set", "left")
-                  .withColumn("component", F.coalesce("component", "set")))
-    pairs = by_key(open_lists, "set").mapInArrow(_unsettled_pairs, "a bigint, b bigint").distinct()
-    links = links.unionByName(_matching(pairs, outlines, docs))
+    placed_lists = (lists.join(found, "set", "left").withColumn("component", F.coalesce("component", "set"))
+                    .select("key", "set", "size", "place", "pivot", "component"))
+    open_lists = saved(by_key(placed_lists, "set").mapInArrow(
+        _open_lists, "key bigint, set bigint, size int, place int, component bigint"), "open-lists")
+    outlined = open_lists.join(outlines.select("set", "outline"), "set").select(*open_lists.columns, "outline")
+    pairs = by_key(outlined, "set").mapInArrow(_unsettled_pairs, "a bigint, b bigint")
+    of_a, of_b = (found.select(F.col("set").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab")
+    other_pivots = (possible.join(nearest, ["a", "b"], "left_anti").join(of_a, "a", "left").join(of_b, "b", "left")
+                    .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b"))
+    links = links.unionByName(_matching(pairs.unionByName(other_pivots).distinct(), docs))
 
     components = connected_components(links).withColumnRenamed("node", "set")
     placed = saved(named.join(components, "set", "left").withColumn("component", F.coalesce("component", "set")),
