@@ -240,3 +240,18 @@ def test_unlike_sets_of_one_list_make_no_pairs():
         "outline": pa.array([shingle_join._outline(s) for s in sets])})
     pairs = [tuple(row.values()) for part in shingle_join._unsettled_pairs(iter([batch])) for row in part.to_pylist()]
     assert pairs == [(0, 200)]
+
+
+def test_vectors_meet_in_waves(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "TILE", 16)
+    monkeypatch.setattr(vector_links, "FEWEST_TILES", 64)
+    written, saved = [], vector_links.saved
+    monkeypatch.setattr(vector_links, "saved", lambda df, name: written.append(name) or saved(df, name))
+    vectors = np.random.default_rng(3).normal(size=(120, 12))
+    vectors[60:] = vectors[:60] + 0.1 * vectors[60:]
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.95).sum(1) - 1
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in vector_links.link_vectors(rows).collect()}
+    assert [found[i] for i in range(120)] == expected.tolist()
+    assert written.count("vector-links") > 2

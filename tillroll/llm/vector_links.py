@@ -5,12 +5,18 @@ of their length.  They are dealt into tiles that lie close together on the leadi
 and only tiles near enough to hold a similar pair meet.  Two tiles add up products from
 the leading axes on; what the rest can still add is bounded by the lengths that remain,
 and rows whose bound falls short are dropped before the next axes.
+
+Vectors spread evenly leave nearly all tiles near each other.  Tiles are therefore as
+large as a task can hold, and they meet in waves: each wave sends a vector to a few pairs
+of tiles only, and its files are removed before the next, so the disk that is needed
+follows the number of vectors and not its square.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +27,12 @@ from tillroll.llm.components import connected_components
 from tillroll.session import saved
 from tillroll.sources.tables import read_table
 
+#: Rows that are multiplied at once.
 TILE = 2048
+#: Most vectors of a tile, and the number of tiles that smaller tables are dealt into.
+LARGEST_TILE, FEWEST_TILES = 1 << 15, 8
+#: How often a wave sends each vector, on average.
+SENT_AT_ONCE = 2
 #: Tiles are cut from at most this many vectors' coordinates; every vector is then dealt.
 CUT_SAMPLE = 20_000
 SLACK = 1e-9
@@ -110,7 +121,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     """
     usable = (F.size("embedding") > 0) & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
                                                   & (F.abs(x) < F.lit(float("inf")))) & F.exists("embedding", lambda x: x != 0)
-    kept = vectors.select("vec_id", F.when(F.coalesce(usable, F.lit(False)), F.col("embedding").cast("array<double>"))
+    kept = vectors.select("vec_id", F.when(F.coalesce(usable, F.lit(False)), F.col("embedding"))
                           .alias("vector"))
     length = (kept.where("vector is not null").groupBy(F.size("vector").alias("n")).count()
               .orderBy(F.desc("count"), "n").first())
@@ -120,12 +131,14 @@ def link_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
         return alone
     kept = kept.withColumn("vector", F.when(F.size("vector") == length.n, F.col("vector")))
     # equal vectors share a name; each name is compared once
-    distinct = saved(kept.where("vector is not null").groupBy("vector")
-                     .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
-                     .withColumn("name", F.xxhash64("vector")), "vectors")
+    kept = kept.withColumn("name", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
+    distinct = saved(kept.where("vector is not null").groupBy("name")
+                     .agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("least_id")),
+                     "vectors")
 
     count, axes = distinct.count(), principal_axes(distinct)
-    depth = max(0, math.ceil(math.log2(count / TILE)))
+    most = min(LARGEST_TILE, max(TILE, math.ceil(count / FEWEST_TILES)))
+    depth = max(0, math.ceil(math.log2(count / most)))
     sample = distinct.orderBy("name").limit(CUT_SAMPLE).select("vector").toArrow().combine_chunks()["vector"]
     leading = min(8, length.n)
     points = (_unit(_matrix(sample.combine_chunks())) @ axes)[:, :leading]
@@ -133,79 +146,92 @@ def link_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            turned = _unit(_matrix(batch.column("vector"))) @ axes if batch.num_rows else np.zeros((0, length.n))
-            yield pa.RecordBatch.from_pydict({
-                "name": batch.column("name"), "copies": batch.column("copies"),
-                "cell": _cell_of(turned[:, :leading], cuts),
-                "turned": pa.array([x.tobytes() for x in turned], pa.binary()),
-                "low": pa.array(list(turned[:, :leading])), "high": pa.array(list(turned[:, :leading]))})
-
-    dealt = saved(distinct.mapInArrow(deal, "name bigint, copies bigint, cell bigint, turned binary, "
-                                            "low array<double>, high array<double>"), "turned-vectors")
-    edges = [f(F.col(side)[i]).alias(f"{side}{i}") for i in range(leading) for side, f in (("low", F.min), ("high", F.max))]
-    parts = F.ceil(F.count("*") / TILE).cast("int").alias("parts")
-    boxes = dealt.groupBy("cell").agg(parts, *edges).collect()  # 4,096 cells at most
-    tiles, jobs = {row.cell: row.parts for row in boxes}, {}
-    low = np.array([[row[f"low{i}"] for i in range(leading)] for row in boxes])
-    high = np.array([[row[f"high{i}"] for i in range(leading)] for row in boxes])
-    for i, row in enumerate(boxes):
+            if batch.num_rows:
+                turned = (_unit(_matrix(batch.column("vector"))) @ axes)[:, :leading]
+                yield pa.RecordBatch.from_pydict({"name": batch.column("name"), "cell": _cell_of(turned, cuts),
+                                                  "at": pa.array(list(turned))})
+
+    dealt = distinct.select("name", "vector").mapInArrow(deal, "name bigint, cell bigint, at array<double>")
+    edges = [f(F.col("at")[i]).alias(f"{side}{i}") for i in range(leading) for side, f in (("low", F.min), ("high", F.max))]
+    boxes = dealt.groupBy("cell").agg(F.ceil(F.count("*") / most).cast("int").alias("parts"), *edges).collect()  # 4,096 at most
+    low, high = (np.array([[row[f"{side}{i}"] for i in range(leading)] for row in boxes]) for side in ("low", "high"))
+    parts = np.array([row.parts for row in boxes])
+    near = []
+    for i in range(len(boxes)):
         gap = np.maximum(0, np.maximum(low - high[i], low[i] - high))
-        near = np.flatnonzero((gap * gap).sum(1) <= 2 - 2 * least + SLACK)
-        jobs[row.cell] = [boxes[j].cell for j in near]
-    return _linked(kept, distinct, dealt, tiles, jobs, least)
+        near.append((gap * gap).sum(1) <= 2 - 2 * least + SLACK)
+    place = np.zeros(1 << len(cuts), np.int64)  # of a cell among the boxes
+    place[[row.cell for row in boxes]] = np.arange(len(boxes))
 
+    def tiles_of(vectors: np.ndarray, names: np.ndarray) -> np.ndarray:
+        box = place[_cell_of((_unit(vectors) @ axes)[:, :leading], cuts)]
+        return (np.cumsum(parts) - parts)[box] + names % parts[box]
 
-def _linked(kept: DataFrame, distinct: DataFrame, dealt: DataFrame, tiles: dict, jobs: dict, least: float) -> DataFrame:
-    """Compare all tiles that are near each other and gather links and components."""
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each vector goes to every pair of tiles that its own tile is in."""
-        for batch in batches:
-            cell, name = batch.column("cell").to_numpy(), batch.column("name").to_numpy()
-            for at in range(0, batch.num_rows, 512):
-                row, job, side = [], [], []
-                for i in range(at, min(at + 512, batch.num_rows)):
-                    own = (int(cell[i]), int(name[i] % tiles[int(cell[i])]))
-                    for other in jobs[own[0]]:
-                        for part in range(tiles[other]):
-                            pair = sorted([own, (other, part)])
-                            row.append(i)
-                            job.append("{}.{}-{}.{}".format(*pair[0], *pair[1]))
-                            side.append(int(pair[0] != own))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(job, pa.string()), pa.array(side, pa.int32()),
-                     *(batch.column(c).take(pa.array(row, pa.int64())) for c in ("name", "copies", "turned"))],
-                    names=["job", "side", "name", "copies", "turned"])
+    of_box = np.repeat(np.arange(len(boxes)), parts)
+    found = _compare_in_waves(distinct, tiles_of, np.array(near)[np.ix_(of_box, of_box)], axes, least)
+    return _gathered(kept.select("vec_id", "name"), distinct.drop("vector"), found)
+
+
+def _compare_in_waves(distinct: DataFrame, tiles_of: Callable, near: np.ndarray, axes: np.ndarray, least: float) -> DataFrame:
+    """Compare all tiles that are `near` each other: name, links, and the smallest name reached, per block of rows."""
+    tiles = len(near)
+    waves = max(1, math.ceil(near.sum() / tiles / SENT_AT_ONCE))
 
     def compare(table: pa.Table) -> pa.Table:
-        side = table["side"].to_numpy()
-        name, copies = table["name"].to_numpy(), table["copies"].to_numpy().astype(np.float64)
-        turned = np.frombuffer(b"".join(table["turned"].to_pylist())).reshape(len(side), -1)
-        one, two = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-        same = not len(two) and table["job"][0].as_py().split("-")[0] == table["job"][0].as_py().split("-")[1]
-        two = one if same else two
-        rows, columns, linked = compare_tiles(turned[one], turned[two], least)
-        a, b = one[rows], two[columns]
-        if same:
-            linked = linked & (a[:, None] != b[None, :])
-        left, right = _roots(linked, name[a], name[b])
-        found = [(name[a], linked @ copies[b], left)] + ([] if same else [(name[b], copies[a] @ linked, right)])
+        side, name = table["side"].to_numpy(), table["name"].to_numpy()
+        copies, same = table["copies"].to_numpy().astype(np.float64), table["same"][0].as_py()
+        turned = _unit(_matrix(table["vector"].combine_chunks())) @ axes
+        one, two = np.flatnonzero(side == 0), np.flatnonzero(side == int(not same))
+        found = [(name[:0], np.zeros(0), name[:0])]
+        for i in range(0, len(one), TILE):
+            for j in range(i if same else 0, len(two), TILE):
+                a, b = one[i:i + TILE], two[j:j + TILE]
+                rows, columns, linked = compare_tiles(turned[a], turned[b], least)
+                a, b, itself = a[rows], b[columns], same and i == j
+                if itself:
+                    linked = linked & (a[:, None] != b[None, :])
+                left, right = _roots(linked, name[a], name[b])
+                found.append((name[a], linked @ copies[b], left))
+                if not itself:
+                    found.append((name[b], copies[a] @ linked, right))
         names, links, roots = (np.concatenate(x) for x in zip(*found))
         some = links > 0
         return pa.table({"name": names[some], "links": links[some].astype(np.int64), "root": roots[some]})
 
-    found = saved(dealt.select("name", "copies", "cell", "turned")
-                  .mapInArrow(send, "job string, side int, name bigint, copies bigint, turned binary")
-                  .groupBy("job").applyInArrow(compare, "name bigint, links bigint, root bigint"), "vector-links")
+    def run_wave(wave: int) -> DataFrame:
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Each vector goes to every pair of tiles of this wave that its own tile is in."""
+            for batch in batches:
+                for part in (batch.slice(at, TILE) for at in range(0, batch.num_rows, TILE)):
+                    own = tiles_of(_matrix(part.column("vector")), part.column("name").to_numpy())
+                    for other in range(tiles):
+                        row = np.flatnonzero(near[own, other] & ((own + other) % tiles * waves // tiles == wave))
+                        if len(row):
+                            mine = own[row]
+                            yield pa.RecordBatch.from_arrays(
+                                [pa.array(np.minimum(mine, other) * tiles + np.maximum(mine, other)),
+                                 pa.array((mine > other).astype(np.int32)), pa.array(mine == other),
+                                 *(part.column(c).take(pa.array(row)) for c in ("name", "copies", "vector"))],
+                                names=["job", "side", "same", "name", "copies", "vector"])
+
+        kind = distinct.schema["vector"].dataType.simpleString()
+        return saved(distinct.select("name", "copies", "vector")
+                     .mapInArrow(send, f"job bigint, side int, same boolean, name bigint, copies bigint, vector {kind}")
+                     .groupBy("job").applyInArrow(compare, "name bigint, links bigint, root bigint"), "vector-links")
+
+    return reduce(DataFrame.unionByName, [run_wave(wave) for wave in range(waves)])
+
+
+def _gathered(kept: DataFrame, distinct: DataFrame, found: DataFrame) -> DataFrame:
+    """Links and components of all rows, from those of the names."""
     links = found.groupBy("name").agg(F.sum("links").alias("links"))
     component = connected_components(found.select(F.col("name").alias("a"), F.col("root").alias("b")))
-    placed = (distinct.select("name", "vector", "copies", "least_id").join(links, "name", "left")
-              .join(component.withColumnRenamed("node", "name"), "name", "left")
-              .withColumn("component", F.coalesce("component", "name")))
-    placed = saved(placed, "vector-components")
+    placed = saved(distinct.join(links, "name", "left").join(component.withColumnRenamed("node", "name"), "name", "left")
+                   .withColumn("component", F.coalesce("component", "name")), "vector-components")
     least_id = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
     placed = placed.drop("least_id").join(least_id, "component")
     component_id = F.when(F.col("vec_id").isNotNull(), F.coalesce("component_id", "vec_id"))
-    return kept.join(placed, "vector", "left").select(
+    return kept.join(placed, "name", "left").select(
         "vec_id", F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).cast("long").alias("n_links"),
         component_id.alias("component_id"), F.coalesce(F.col("vec_id") == component_id, F.lit(True)).alias("kept"))
 
