@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tillroll.plans import line_reports as L
@@ -149,3 +150,17 @@ def test_first_occurrence_is_forwarded_from_a_batch_with_copies(spark, scratch):
         query.awaitTermination()
     forwarded = jobs.forwarded_lines(spark, f"{scratch}/out").collect()
     assert sorted((r.line, r.file) for r in forwarded) == sorted((line, "z.dat") for line in set(shared))
+
+
+@pytest.mark.parametrize("start", [
+    pytest.param(lambda *args: jobs.top_stores_stream(*args), id="top stores"),
+])
+def test_many_small_files_make_one_batch_and_few_tasks(spark, scratch, start):
+    for i in range(130):
+        deliver(f"{scratch}/landing", f"{i:03}.dat", [sales_line(*SALES[0])], BASE + i)
+    first = spark.sparkContext.parallelize([0], 1).mapPartitions(lambda _: [TaskContext.get().taskAttemptId()]).first()
+    for query in start(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"):
+        query.awaitTermination()
+        assert [p.numInputRows for p in query.recentProgress if p.numInputRows] in ([130], [260])  # a batch may be read twice
+    last = spark.sparkContext.parallelize([0], 1).mapPartitions(lambda _: [TaskContext.get().taskAttemptId()]).first()
+    assert last - first < 1000

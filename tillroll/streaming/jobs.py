@@ -17,18 +17,28 @@ from tillroll.plans.line_reports import STORE_NET_PAID, classify_sales_lines
 from tillroll.sources.text_files import positions, scan_columns
 
 TEXT_SCHEMA = "value string"
+#: Size of new files that a micro-batch takes if their number is not given.
+BATCH_BYTES = 256 << 20
+#: A batch's files are listed by at most this many tasks; Spark's default is one for each file.
+LISTING_TASKS = 64
+_LISTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def arriving_lines(spark: SparkSession, landing_dir: str, files_per_batch: int = 100) -> DataFrame:
+def arriving_lines(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the lines of files arriving under `landing_dir`.
 
     Columns: _path, file, _split, loaded_at (the file's modification time),
-    line.  Files are taken oldest first, `files_per_batch` per micro-batch;
-    old files are never ignored, whatever their age.
+    line.  Files are taken oldest first, old ones are never ignored, whatever their age.
+    A micro-batch takes `files_per_batch` files, or by default BATCH_BYTES of them: every
+    batch lists the folder and runs a task per state partition, so many small files
+    must not mean many batches.  For the same reason the session is set to list a
+    batch's files with LISTING_TASKS tasks or fewer.
     """
+    spark.conf.set(_LISTING, str(min(LISTING_TASKS, int(spark.conf.get(_LISTING)))))
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     raw = (spark.readStream.format("text").schema(TEXT_SCHEMA)
            .option("lineSep", "\n")
-           .option("maxFilesPerTrigger", files_per_batch)
+           .option(*limit)
            .option("maxFileAge", "3650000d")
            .load(landing_dir))
     return scan_columns(raw)
@@ -128,7 +138,7 @@ def current_daily_totals(spark: SparkSession, updates_path: str) -> DataFrame:
 
 def top_stores_stream(spark: SparkSession, landing_dir: str, rankings_path: str, checkpoint: str,
                       k: int = DEFAULT_K, start: int = DEFAULT_START, end: int = DEFAULT_END,
-                      files_per_batch: int = 100, available_now: bool = True,
+                      files_per_batch: int | None = None, available_now: bool = True,
                       rejected_path: str | None = None) -> list[StreamingQuery]:
     """The store ranking by net paid, republished after each batch of files.
 
