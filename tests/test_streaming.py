@@ -154,6 +154,7 @@ def test_first_occurrence_is_forwarded_from_a_batch_with_copies(spark, scratch):
 
 @pytest.mark.parametrize("start", [
     pytest.param(lambda *args: jobs.top_stores_stream(*args), id="top stores"),
+    pytest.param(lambda *args: jobs.daily_totals_stream(*args[:3], f"{args[2]}_rejected", args[3]), id="daily totals"),
 ])
 def test_many_small_files_make_one_batch_and_few_tasks(spark, scratch, start):
     for i in range(130):

@@ -111,7 +111,7 @@ def _day_totals_lines(lines: DataFrame) -> DataFrame:
 
 
 def daily_totals_stream(spark: SparkSession, landing_dir: str, updates_path: str, rejected_path: str,
-                        checkpoint: str, files_per_batch: int = 100,
+                        checkpoint: str, files_per_batch: int | None = None,
                         available_now: bool = True) -> list[StreamingQuery]:
     """Per-day totals of net paid including tax, kept up to date as files arrive.
 
