@@ -290,7 +290,7 @@ def late_lines_so_far(spark: SparkSession, updates_path: str) -> DataFrame:
 # -- per store and day, closed after a lateness allowance ----------------------------
 
 def store_day_totals_stream(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str,
-                            lateness_days: int = 7, files_per_batch: int = 100,
+                            lateness_days: int = 7, files_per_batch: int | None = None,
                             available_now: bool = True, rejected_path: str | None = None) -> list[StreamingQuery]:
     """Net paid per store and sale day, each day closed after a lateness allowance.
 
