@@ -266,7 +266,7 @@ def forwarded_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 # -- late lines per load day -----------------------------------------------------------
 
 def late_lines_stream(spark: SparkSession, landing_dir: str, updates_path: str, checkpoint: str,
-                      max_delay: int = 2, files_per_batch: int = 100,
+                      max_delay: int = 2, files_per_batch: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
     """Per load day: all lines, lines with an integer sale date, and late lines."""
     lines = arriving_lines(spark, landing_dir, files_per_batch)
