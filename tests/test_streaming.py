@@ -157,6 +157,7 @@ def test_first_occurrence_is_forwarded_from_a_batch_with_copies(spark, scratch):
     pytest.param(lambda *args: jobs.daily_totals_stream(*args[:3], f"{args[2]}_rejected", args[3]), id="daily totals"),
     pytest.param(lambda *args: jobs.store_day_totals_stream(*args), id="store and day totals"),
     pytest.param(lambda *args: [jobs.late_lines_stream(*args)], id="late lines"),
+    pytest.param(lambda *args: [jobs.ingest_stream(*args[:3], f"{args[2]}_rejected", args[3])], id="ingest"),
 ])
 def test_many_small_files_make_one_batch_and_few_tasks(spark, scratch, start):
     for i in range(130):

@@ -68,7 +68,7 @@ def latest_per_key(batches: DataFrame, keys: list[str], values: list[str]) -> Da
 # -- typed load -------------------------------------------------------------------
 
 def ingest_stream(spark: SparkSession, landing_dir: str, table_path: str, rejected_path: str,
-                  checkpoint: str, files_per_batch: int = 100, available_now: bool = True) -> StreamingQuery:
+                  checkpoint: str, files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Type arriving sales lines into the sales table, exactly once per line.
 
     Each micro-batch holds whole files; their lines get byte positions,
