@@ -154,6 +154,7 @@ def test_first_occurrence_is_forwarded_from_a_batch_with_copies(spark, scratch):
 
 @pytest.mark.parametrize("start", [
     pytest.param(lambda *args: jobs.top_stores_stream(*args), id="top stores"),
+    pytest.param(lambda *args: jobs.distinct_lines_stream(*args), id="distinct lines"),
     pytest.param(lambda *args: jobs.daily_totals_stream(*args[:3], f"{args[2]}_rejected", args[3]), id="daily totals"),
     pytest.param(lambda *args: jobs.store_day_totals_stream(*args), id="store and day totals"),
     pytest.param(lambda *args: [jobs.late_lines_stream(*args)], id="late lines"),

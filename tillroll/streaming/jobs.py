@@ -202,7 +202,7 @@ def _with_split_offsets(lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                          files_per_batch: int = 100, available_now: bool = True) -> list[StreamingQuery]:
+                          files_per_batch: int | None = None, available_now: bool = True) -> list[StreamingQuery]:
     """Forward each distinct line once, on its first arrival; keep its first occurrence and copies.
 
     Two queries share the source, both with Spark's own state store, so a
