@@ -14,7 +14,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import packing, quality_rules, repeated_passages, shingle_join, source_mix
-from tillroll.session import recorded_tables, remove_tables, saved
+from tillroll.session import recorded_tables, remove_tables, saved, use_small_batches
 from tillroll.sources.tables import read_table
 
 
@@ -26,6 +26,7 @@ def _stage(make: Callable) -> Callable:
     @wraps(make)
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         remove_tables(spark, _leftovers, still_read=docs)
+        use_small_batches(spark)  # for the stage's last job too, which runs when its table is written
         with recorded_tables() as paths:
             made = make(spark, docs, sf_dir)
         _leftovers[:] = paths

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tillroll import session
 from tillroll.llm import (packing, quality_classifier, quality_rules, repeated_passages, shingle_join, source_mix,
                           text_blocks, token_counts, vector_links, warc, word_model)
 
@@ -255,3 +256,26 @@ def test_vectors_meet_in_waves(spark, monkeypatch):
     found = {r.vec_id: r.n_links for r in vector_links.link_vectors(rows).collect()}
     assert [found[i] for i in range(120)] == expected.tolist()
     assert written.count("vector-links") > 2
+
+
+def test_long_texts_reach_tasks_in_small_batches(spark, docs, monkeypatch):
+    set_before, used = spark.conf.get(session.BATCH_BYTES, None), []
+    spark.conf.unset(session.BATCH_BYTES)
+    for module in shingle_join, repeated_passages:
+        saved = module.saved
+        monkeypatch.setattr(module, "saved", lambda df, name, saved=saved: (
+            used.append(spark.conf.get(session.BATCH_BYTES, None)), saved(df, name))[1])
+    shingle_join.link_documents(docs.limit(20))
+    repeated_passages.find_repeats(docs.limit(20))
+    assert len(used) > 3 and set(used) == {"4m"}
+    assert spark.conf.get(session.BATCH_BYTES, None) is None
+    if set_before is not None:
+        spark.conf.set(session.BATCH_BYTES, set_before)
+
+
+def test_frequent_words_outlive_rare_ones():
+    known = packing.WordIds(token_counts.vocabulary_path("word_bpe_49k.json", None), remembered=4)
+    ids = known[b"the"]
+    for k in range(30):
+        known[b"word%d" % k]
+        assert known[b"the"] is ids and len(known) + len(known.older) <= 8

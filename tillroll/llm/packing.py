@@ -24,7 +24,8 @@ from tillroll.session import saved
 from tillroll.llm.token_counts import vocabulary_path
 from tillroll.sources.tables import read_table
 
-REMEMBERED = 1_200_000
+#: Words after which a task begins to forget those that it has not met again.
+REMEMBERED = 600_000
 CLOSING = re.compile(rb"(?<=[a-z])([,.])(?=[ \n])")
 PIECE = "piece int, start bigint, length bigint, ids binary"
 
@@ -49,38 +50,44 @@ class WordIds(dict):
     For vocabularies that drop white space, so that such stretches are independent.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         super().__init__()
+        self.remembered = remembered
+        self.older: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.remembered:
+            self.older = dict(self)
             self.clear()
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.older.get(word)
+        if ids is None:
+            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
         return ids
 
 
 @functools.lru_cache(maxsize=2)
-def load_word_ids(path: str) -> WordIds:
-    return WordIds(path)
+def load_word_ids(path: str, remembered: int) -> WordIds:
+    return WordIds(path, remembered)
 
 
 def cut_documents(docs: DataFrame, size: int = 4096, end_id: int = 1, vocabulary: str = "word_bpe_49k.json",
-                  folder: str | None = None) -> DataFrame:
+                  folder: str | None = None, remembered: int = REMEMBERED) -> DataFrame:
     """The pieces of every document: doc_id, piece (from 0), start, length and ids.
 
     `ids` holds little-endian 32-bit token ids.  `end_id` follows each document's
     tokens, so null and empty texts give one piece of one id.  A document of more than
     `size` ids is cut into pieces of `size`; the last may be shorter.  Repeated rows give
     repeated pieces.  The file `vocabulary` must lie in the same folder on every executor.
+    Tasks remember the ids of up to twice `remembered` words; fewer take less memory and more time.
     """
     end, width = np.array([end_id], "<u4").tobytes(), 4 * size
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = load_word_ids(vocabulary_path(vocabulary, folder))
+        known = load_word_ids(vocabulary_path(vocabulary, folder), remembered)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
@@ -173,6 +180,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_texts(docs: DataFrame) -> DataFrame:
     """The packed pieces of `docs`, each with its token ids.
 
-    The ids travel with the pieces, so a task takes fewer of them than it could by length alone.
+    The ids travel with the pieces, so a task takes fewer of them than it could by length alone,
+    and remembers fewer words.
     """
-    return pack(saved(cut_documents(docs), "pieces"), per_task=50_000)
+    return pack(saved(cut_documents(docs, remembered=150_000), "pieces"), per_task=50_000)

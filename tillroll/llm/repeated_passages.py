@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.session import saved
+from tillroll.session import in_small_batches, saved
 from tillroll.llm.text_blocks import blocks, byte_sums, scramble, stretch_hashes
 from tillroll.sources.tables import read_table
 
@@ -35,6 +35,8 @@ PART = 40
 PLACE = np.uint64((1 << 31) - 1)
 #: Stretches whose positions a task hands over at once; each has fewer than LENGTH.
 SENT = 300
+#: Bytes of text that a task works on at once; its arrays take some hundred times as much.
+TEXT_BYTES = 1 << 18
 
 #: What is known of a stretch: repeated throughout, or to be sorted position by position, or both.
 REPEATED, SORT = 1, 2
@@ -128,7 +130,7 @@ def _compare_positions(rows: dict[str, np.ndarray], same: list) -> pa.RecordBatc
 def _over_texts(docs: DataFrame, columns: str, make: Callable) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, data, offsets in blocks(batch, "text"):
+            for part, data, offsets in blocks(batch, "text", TEXT_BYTES):
                 yield from make(part, data, offsets)
     return docs.mapInArrow(run, columns)
 
@@ -146,6 +148,7 @@ def _covered(runs: list[dict], starts: list[int] | None, length: int) -> list[tu
     return merged
 
 
+@in_small_batches
 def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Distinct texts of `docs` (text) that hold repeated strings: name, size, text, spans.
 
@@ -184,8 +187,8 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     unsure = texts.where(F.exists("runs", lambda r: r["state"].bitwiseAND(SORT) > 0))
     strings = _over_texts(unsure, f"string bigint, {where}", positions)
-    starts = (_sorted_runs(strings, ["string"], _compare_positions, where)
-              .groupBy("name", "size").agg(F.collect_set("first").alias("starts")))
+    starts = saved(_sorted_runs(strings, ["string"], _compare_positions, where)
+                   .groupBy("name", "size").agg(F.collect_set("first").alias("starts")), "starts-of-repeats")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

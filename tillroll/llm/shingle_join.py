@@ -32,13 +32,15 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.marks import marks
-from tillroll.session import saved
+from tillroll.session import in_small_batches, saved
 from tillroll.llm.text_blocks import LOWER, blocks, byte_sums, scramble, stretch_hashes, words
 from tillroll.sources.tables import read_table
 
 WORDS, PERCENT = 5, 80
 COUNT_SLOTS = 1 << 21
 SLOT_BLOCK = 1 << 10
+#: Bytes of text that a task works on at once; its arrays take many times as much.
+TEXT_BYTES = 1 << 19
 OUTLINE_BITS = 1 << 11
 #: Cost of reading one entry of an inverted list, against writing one key.
 SCAN_COST = 0.05
@@ -82,7 +84,7 @@ def _over_sets(docs: DataFrame, columns: str, make: Callable, finish: Callable |
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state: dict = {}
         for batch in batches:
-            for part, data, offsets in blocks(batch, "text"):
+            for part, data, offsets in blocks(batch, "text", TEXT_BYTES):
                 made = make(part, shingle_sets(data, offsets), state)
                 if made is not None:
                     yield made
@@ -97,8 +99,8 @@ def _corpus_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     Every document counts.  The result has COUNT_SLOTS bytes whatever the corpus.
     """
     def add(part: pa.RecordBatch, sets: list[np.ndarray], state: dict) -> None:
-        counts = state.setdefault("slots", np.zeros(COUNT_SLOTS, np.int64))
-        counts += np.bincount((np.concatenate(sets) >> np.uint64(43)).astype(np.int64), minlength=COUNT_SLOTS)
+        counts = state.setdefault("slots", np.zeros(COUNT_SLOTS, np.int32))
+        np.add.at(counts, (np.concatenate(sets) >> np.uint64(43)).astype(np.int64), 1)
         sizes = np.bincount([len(s).bit_length() for s in sets], minlength=64)
         state["sizes"] = state.get("sizes", 0) + sizes
 
@@ -327,6 +329,7 @@ def _matching(likely: DataFrame, docs: DataFrame) -> DataFrame:
             .where(100 * both >= PERCENT * (F.size("of_a") + F.size("of_b") - both)).select("a", "b").distinct())
 
 
+@in_small_batches
 def link_documents(docs: DataFrame) -> DataFrame:
     """`docs` (doc_id, text) to doc_id, n_shingles and component_id, one row per row.
 

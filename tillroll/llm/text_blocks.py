@@ -27,7 +27,7 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 def _power_table(name: str, base: np.uint64, size: int) -> np.ndarray:
     if len(_powers[name]) < size:
-        factors = np.full(max(size, BLOCK_BYTES * 2), base, np.uint64)
+        factors = np.full(1 << size.bit_length(), base, np.uint64)
         factors[0] = 1
         _powers[name] = np.multiply.accumulate(factors)
     return _powers[name]

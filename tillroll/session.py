@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _recording: list[list[str]] = []
 
 
@@ -90,6 +92,31 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def use_small_batches(spark: SparkSession) -> bool:
+    """Hand rows to Python tasks a few megabytes at a time, unless the session has a size; whether it had none.
+
+    Spark's batches have 10,000 rows whatever their length, and an executor holds some for
+    each of its tasks, so rows with long texts take hundreds of megabytes.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is not None:
+        return False
+    spark.conf.set(BATCH_BYTES, "4m")
+    return True
+
+
+def in_small_batches(make: Callable) -> Callable:
+    """`make(docs, ...)` whose own jobs use small batches; the session's setting is then as before."""
+    @wraps(make)
+    def run(docs: DataFrame, *args, **kwargs):
+        changed = use_small_batches(docs.sparkSession)
+        try:
+            return make(docs, *args, **kwargs)
+        finally:
+            if changed:
+                docs.sparkSession.conf.unset(BATCH_BYTES)
+    return run
+
+
 @contextmanager
 def recorded_tables() -> Iterator[list[str]]:
     """The paths of the tables that `saved` writes meanwhile, for `remove_tables`."""
