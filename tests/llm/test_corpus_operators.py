@@ -279,3 +279,11 @@ def test_frequent_words_outlive_rare_ones():
     for k in range(30):
         known[b"word%d" % k]
         assert known[b"the"] is ids and len(known) + len(known.older) <= 8
+
+
+def test_packing_tasks_take_pieces_by_their_ids(spark):
+    # made-up texts of 200 ids and an end mark each
+    texts = spark.range(400).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a "), 200).alias("text"))
+    tasks = (packing.pack_texts(texts, task_tokens=10_000)
+             .groupBy(F.shiftright("sequence_id", 40)).agg(F.sum("length").alias("ids")).collect())
+    assert sum(r.ids for r in tasks) == 400 * 201 and max(r.ids for r in tasks) < 20_000

@@ -177,10 +177,12 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
-def pack_texts(docs: DataFrame) -> DataFrame:
+def pack_texts(docs: DataFrame, task_tokens: int = 8_000_000) -> DataFrame:
     """The packed pieces of `docs`, each with its token ids.
 
-    The ids travel with the pieces, so a task takes fewer of them than it could by length alone,
-    and remembers fewer words.
+    The ids travel with the pieces, so a task takes pieces of about `task_tokens` ids (32 MB),
+    fewer than it could by length alone, and remembers fewer words.
     """
-    return pack(saved(cut_documents(docs, remembered=150_000), "pieces"), per_task=50_000)
+    pieces = saved(cut_documents(docs, remembered=150_000), "pieces")
+    count, tokens = pieces.agg(F.count("*"), F.sum("length")).first()
+    return pack(pieces, per_task=max(1, count * task_tokens // max(1, tokens or 0)))
