@@ -199,6 +199,16 @@ def test_a_rare_kind_of_text_gets_a_class_of_its_own(spark):
     assert np.exp(classes[slots[rows[1]:], of_rare]).mean() > 0.01
 
 
+def test_the_order_of_words_counts(spark):
+    # made-up texts in which each word follows from the one before, and one text with the same words in another order
+    chain = lambda i: [f"w{(i + 7 * j) % 60}" for j in range(40)]
+    texts = [(i, " ".join(chain(i))) for i in range(300)] + [(1000, " ".join(chain(5))), (1001, " ".join(sorted(chain(5))))]
+    scored = word_model.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") < 1000)
+    rows = {r.doc_id: r for r in scored.where("doc_id >= 1000").collect()}
+    assert rows[1000].base_score == pytest.approx(rows[1001].base_score)
+    assert rows[1000].score > rows[1001].score / 2 > rows[1000].base_score
+
+
 def test_word_model_counts_match_a_plain_count(docs):
     lower = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
     rows = [(i, [*WORD.findall(t.translate(lower)), "\n"]) for i, t in texts(docs)]
